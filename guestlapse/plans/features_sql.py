@@ -208,3 +208,25 @@ SELECT column_name, value, customers,
 FROM counts"""
 
 MASTER_PREVIEW_SQL = f"WITH {_base(_AS_OF)} SELECT * FROM master ORDER BY customer_id LIMIT 10"
+
+CHURN_TREND_MONTHLY_SQL = f"""
+WITH months AS (
+  SELECT last_day(d)::DATE AS as_of FROM range(DATE '2020-06-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)
+), cur AS (
+  SELECT m.as_of, b.customer_id, b.check_in_date, b.status
+  FROM months m JOIN bookings b ON b.updated_at < (m.as_of + 1)::TIMESTAMP
+  QUALIFY row_number() OVER (PARTITION BY m.as_of, b.booking_id ORDER BY b.updated_at DESC) = 1
+), done AS (
+  SELECT as_of, customer_id, max(check_in_date) AS last_done FROM cur
+  WHERE check_in_date <= as_of AND status = 'Checked-Out' GROUP BY 1, 2
+), cust AS (
+  SELECT customer_id, join_date, job_category FROM customers
+  QUALIFY row_number() OVER (PARTITION BY customer_id
+    ORDER BY join_date ASC NULLS LAST, job_category ASC NULLS LAST, age ASC NULLS LAST) = 1
+), labels AS (
+  SELECT d.as_of, c.job_category, CAST(d.as_of - d.last_done > {SEGMENT_CASE} AS INTEGER) AS is_churned
+  FROM done d JOIN cust c USING (customer_id)
+  WHERE c.join_date <= d.as_of AND c.job_category IN ('business_traveler', 'vacation_traveler', 'occasional_visitor')
+)
+SELECT as_of, job_category, {_RATES} FROM labels GROUP BY 1, 2
+"""

@@ -213,3 +213,84 @@ def label_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master_preview(features.master_dataset_job(spark, tables_dir))
+
+
+# --- churn over time --------------------------------------------------------------------------------
+
+
+def _month_index(d) -> F.Column:
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def _month_end(idx) -> F.Column:
+    return F.last_day(F.make_date(F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1)))
+
+
+def churn_trend_monthly(
+    customers: DataFrame, bookings: DataFrame, first: dt.date = dt.date(2020, 6, 30), last: dt.date = dt.date(2024, 12, 31)
+) -> DataFrame:
+    """Point-in-time churn per segment at every month end from ``first`` to ``last``.
+
+    Instead of recomputing labels once per month end, each completed booking
+    version becomes the range of month ends at which it is the current version
+    and already checked in: [month of max(check-in, write day), month before the
+    next version's write day].  Versions never superseded only open a range, so
+    per customer a running maximum over at most one row per month gives the
+    latest completed stay at every month end; the rare superseded versions are
+    expanded month by month.  Bookings are aggregated per customer and month
+    before any shuffle, so a customer with a tenth of all bookings costs one row
+    per month and task.
+    """
+    m0 = first.year * 12 + first.month - 1
+    m1 = last.year * 12 + last.month - 1
+    versions = bookings.select("booking_id", "customer_id", "check_in_date", "status", "updated_at").dropDuplicates(
+        ["booking_id", "updated_at"]
+    )
+    nxt = F.lead("updated_at").over(Window.partitionBy("booking_id").orderBy("updated_at"))
+    done = (
+        versions.withColumn("_next", nxt)
+        .where(F.col("status") == config.COMPLETED)
+        .select(
+            "customer_id",
+            F.col("check_in_date").alias("ci"),
+            F.greatest(_month_index(F.col("check_in_date")), _month_index(F.to_date("updated_at")), F.lit(m0)).alias("_start"),
+            F.when(F.col("_next").isNotNull(), _month_index(F.to_date("_next")) - 1).alias("_end"),
+        )
+        .where(F.col("_start") <= m1)
+    )
+    opened = (
+        done.where(F.col("_end").isNull())
+        .groupBy("customer_id", F.col("_start").alias("m"))
+        .agg(F.max("ci").alias("open_ci"))
+        .withColumn("point_ci", F.lit(None).cast("date"))
+    )
+    spans = done.where(F.col("_end").isNotNull() & (F.col("_end") >= F.col("_start")))
+    points = (
+        spans.select("customer_id", "ci", F.explode(F.sequence("_start", F.least("_end", F.lit(m1)))).alias("m"))
+        .groupBy("customer_id", "m")
+        .agg(F.max("ci").alias("point_ci"))
+        .withColumn("open_ci", F.lit(None).cast("date"))
+    )
+    events = opened.unionByName(points).groupBy("customer_id", "m").agg(F.max("open_ci").alias("open_ci"), F.max("point_ci").alias("point_ci"))
+    per_cust = Window.partitionBy("customer_id").orderBy("m")
+    events = events.withColumn("_run", F.max("open_ci").over(per_cust.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_until", F.coalesce(F.lead("m").over(per_cust) - 1, F.lit(m1))
+    )
+    cust = current_customers(customers).select("customer_id", "join_date", "job_category").where(
+        F.col("job_category").isin(*config.SEGMENTS)
+    )
+    joined = events.join(cust, "customer_id").withColumn("_from", F.greatest(F.col("m"), _month_index(F.col("join_date"))))
+    grid = joined.where(F.col("_from") <= F.col("_until")).select(
+        "job_category", "m", "_run", "point_ci", F.explode(F.sequence("_from", "_until")).alias("t")
+    )
+    last_done = F.when(F.col("t") == F.col("m"), F.greatest("_run", "point_ci")).otherwise(F.col("_run"))
+    as_of = _month_end(F.col("t"))
+    labelled = grid.select("job_category", as_of.alias("as_of"), last_done.alias("_last")).where(F.col("_last").isNotNull())
+    labelled = labelled.withColumn(
+        "is_churned", (F.datediff("as_of", "_last") > features.segment_threshold(F.col("job_category"))).cast("int")
+    )
+    return churn_rates(labelled, "as_of", "job_category").select("as_of", "job_category", "customers", "churned", "churn_pct")
+
+
+def churn_trend_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_trend_monthly(read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "bookings"))

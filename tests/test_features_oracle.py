@@ -1,5 +1,7 @@
 """Feature, label and report jobs against their reference SQL at sf0.01."""
 
+import os
+
 import pytest
 
 from guestlapse.plans import features, features_sql, reports
@@ -24,9 +26,12 @@ CASES = [
     ("rfm_describe", reports.rfm_describe_job, features_sql.RFM_DESCRIBE_SQL),
     ("label_tier_counts", reports.label_tier_counts_job, features_sql.LABEL_TIER_COUNTS_SQL),
     ("master_preview", reports.master_preview_job, features_sql.MASTER_PREVIEW_SQL),
+    ("churn_trend_monthly", reports.churn_trend_monthly_job, features_sql.CHURN_TREND_MONTHLY_SQL),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, job, sql):
-    assert_same_rows(job(spark, sf001), sql, duck(sf001))
+def test_matches_sql(spark, name, job, sql, folder):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(job(spark, tables_dir), sql, duck(tables_dir))
