@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlapse.session import shuffle_partitions
+from guestlapse.session import shuffle_partitions, work_dir
 
 _INDEX_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -24,6 +24,18 @@ def _ranges(df: DataFrame, keys: Sequence[Column], partitions: int | None) -> Da
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
+def _pin(df: DataFrame) -> DataFrame:
+    """Write the numbered ranges once to the checkpoint folder.
+
+    The per-range totals and the rows must see the same range boundaries;
+    range partitioning samples its input, so two evaluations could cut the
+    ranges differently.  A reliable checkpoint fixes them and also survives
+    the loss of an executor.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -43,6 +55,7 @@ def with_position(
     ranged = ranged.withColumn("_range", F.shiftright("_mid", _INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND((1 << _INDEX_BITS) - 1)
     )
+    ranged = _pin(ranged)
     spans = ranged.groupBy("_range", *groups).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
@@ -72,6 +85,8 @@ def with_running_totals(
     summed = ranged
     for v in values:
         summed = summed.withColumn(f"_local_{v}", F.sum(v).over(local))
+    summed = _pin(summed)
+    ranged = summed
     spans = ranged.groupBy("_range", *groups).agg(*[F.sum(v).alias(f"_span_{v}") for v in values])
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select(

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from guestlapse.plans import evaluation as ev
 from guestlapse.plans import evaluation_sql as q
@@ -61,3 +62,13 @@ def test_running_totals_independent_of_partitions(spark):
         assert (pdf["cum_v"].values == expected.values).all()
         ppdf = pos.toPandas().sort_values(["g", "v", "id"])
         assert (ppdf["position"].values == ppdf.groupby("g").cumcount().values + 1).all()
+
+
+def test_positions_are_a_permutation_on_a_real_table(spark, sf001):
+    from guestlapse.operators.ranking import with_position
+    from guestlapse.sources.tables import read_table
+
+    b = read_table(spark, sf001, "bookings")
+    pos = with_position(b.select("booking_id", "updated_at"), [F.col("updated_at"), F.col("booking_id")], partitions=7)
+    stats = pos.agg(F.count("*").alias("n"), F.countDistinct("position").alias("d"), F.max("position").alias("m")).first()
+    assert stats.n == stats.d == stats.m == b.count()
