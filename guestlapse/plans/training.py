@@ -138,14 +138,17 @@ def exact_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NE
     )
 
 
-def smote_oversample(train_rows: DataFrame, seed: int = config.SEED, ratio: float = config.SMOTE_TARGET_RATIO) -> DataFrame:
+def smote_oversample(
+    train_rows: DataFrame, seed: int = config.SEED, ratio: float = config.SMOTE_TARGET_RATIO, neighbours=None
+) -> DataFrame:
     """All training rows (is_synthetic false) plus max(0, floor(ratio * active) - churned) synthetic churned rows.
 
     Each churned row with complete features is a base for q or q + 1 synthetic
     rows (k = q * bases + r; the r extra go to the first r bases in seeded hash
     order).  A synthetic row is x + u (y - x) for one of x's 5 nearest churned
     neighbours y and one u in [0, 1), both drawn from seeded hashes; the
-    integer-valued features are then truncated toward zero.
+    integer-valued features are then truncated toward zero.  ``neighbours``
+    replaces the exact neighbour search (e.g. with an LSH approximation).
     """
     spark = train_rows.sparkSession
     work_dir(spark)  # checkpoints below need the shared folder
@@ -164,7 +167,8 @@ def smote_oversample(train_rows: DataFrame, seed: int = config.SEED, ratio: floa
     q, r = divmod(k, n_bases)
     ranked = ranked.withColumn("_children", F.lit(q) + F.when(F.col("position") <= r, 1).otherwise(0)).where("_children > 0")
     ranked = ranked.checkpoint(eager=True)
-    neighbours = exact_neighbours(ranked.select("_id", "features"), minority).checkpoint(eager=True)
+    find = neighbours or exact_neighbours
+    neighbours = find(ranked.select("_id", "features"), minority).checkpoint(eager=True)
     n_count = neighbours.groupBy("_id").agg(F.count(F.lit(1)).alias("_m"))
     children = ranked.join(n_count, "_id").select(
         "_id", "features", "_m", F.explode(F.sequence(F.lit(1), F.col("_children"))).alias("_child")

@@ -71,11 +71,17 @@ class Store:
         return self.spark.read.parquet(path).count()
 
     def commit(self, version: int, label: str, report: list[tuple[str, int, int, int]], tables: set[str]) -> None:
-        """Make a staged version visible: one log file per commit, appended atomically by the job commit."""
+        """Make a staged version visible: one log file per commit, appended atomically by the job commit.
+
+        ``tables`` are the tables staged in this version; ``report`` carries the
+        row counts to record (tables without a report row are logged with zeros).
+        """
         where = self.locations()
+        counts = {name: (deleted, added, remaining) for name, deleted, added, remaining in report}
+        names = list(counts) + sorted(set(tables) - set(counts))
         rows = [
-            (version, label, name, version if name in tables else where.get(name, version), deleted, added, remaining)
-            for name, deleted, added, remaining in report
+            (version, label, name, version if name in tables else where.get(name, version), *counts.get(name, (0, 0, 0)))
+            for name in names
         ]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
