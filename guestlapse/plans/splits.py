@@ -28,7 +28,8 @@ SPLITS = ("train", "validation", "test")
 def time_aware_split(master: DataFrame, train_share: float = 0.6, validation_share: float = 0.2) -> DataFrame:
     """Stalest customers first: the first floor(0.6 n) rows train, the next floor(0.2 n) validation, the rest test."""
     ranked = with_position(master.select("customer_id", "is_churned", "recency_days"), [F.col("recency_days").desc(), F.col("customer_id").asc()])
-    n = master.select(F.count(F.lit(1))).scalar()
+    # n from the ranked rows, which are already materialised, rather than from the master plan again.
+    n = F.coalesce(ranked.select(F.max("position")).scalar(), F.lit(0))
     n_train = F.floor(n * F.lit(train_share))
     n_val = F.floor(n * F.lit(validation_share))
     split = (
@@ -65,10 +66,11 @@ def stratified_split(master: DataFrame, seed: int = config.SEED) -> DataFrame:
     quotas; the rows themselves never do.
     """
     rows = master.select("customer_id", "is_churned")
-    counts = {r["is_churned"]: r["n"] for r in rows.groupBy("is_churned").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = class_quotas(counts)
     draw = uniform(seed, "split", F.col("customer_id"))
     ranked = with_position(rows.withColumn("_draw", draw), [F.col("_draw"), F.col("customer_id")], groups=["is_churned"])
+    # Per-class counts are the largest positions of the (materialised) ranking: one row per class.
+    counts = {r["is_churned"]: r["n"] for r in ranked.groupBy("is_churned").agg(F.max("position").alias("n")).collect()}
+    quotas = class_quotas(counts)
     hold = F.lit(None).cast("long")
     test = F.lit(None).cast("long")
     for cls, (h, t) in quotas.items():

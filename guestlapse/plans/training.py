@@ -161,7 +161,7 @@ def smote_oversample(
     complete = F.forall("features", lambda v: v.isNotNull())
     minority = train_rows.where((F.col("is_churned") == 1) & complete).select(F.col("customer_id").alias("_id"), "features")
     ranked = with_position(minority.withColumn("_draw", uniform(seed, "smote_base", F.col("_id"))), [F.col("_draw"), F.col("_id")])
-    n_bases = minority.count()
+    n_bases = ranked.select(F.coalesce(F.max("position"), F.lit(0))).first()[0]
     if n_bases < 2:
         return original
     q, r = divmod(k, n_bases)
