@@ -32,6 +32,11 @@ def _pin(df: DataFrame) -> DataFrame:
     ranges differently.  A reliable checkpoint fixes them and also survives
     the loss of an executor.
     """
+    return checkpoint(df)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable, eager checkpoint in the shared folder named by ``spark.checkpoint.dir``."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

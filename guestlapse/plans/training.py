@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from guestlapse import config, schemas
 from guestlapse.functions.hashing import uniform
-from guestlapse.operators.ranking import with_position
+from guestlapse.operators.ranking import checkpoint, with_position
 from guestlapse.plans import evaluation, features, splits
 from guestlapse.session import run_dir, work_dir
 from guestlapse.sources.csv_io import read_csv
@@ -99,7 +99,6 @@ def exact_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NE
     """
     v = F.col("features")[axis]
     ranked = with_position(pool.select("_id", "features", v.alias("_v")), [F.col("_v"), F.col("_id")], name="_pos")
-    ranked = ranked.checkpoint(eager=True)
     near = (
         ranked.join(bases.select("_id"), "_id", "left_semi")
         .select("_id", "features", "_pos", F.explode(F.array(*[F.lit(o) for o in range(-k, k + 1) if o])).alias("_off"))
@@ -166,9 +165,9 @@ def smote_oversample(
         return original
     q, r = divmod(k, n_bases)
     ranked = ranked.withColumn("_children", F.lit(q) + F.when(F.col("position") <= r, 1).otherwise(0)).where("_children > 0")
-    ranked = ranked.checkpoint(eager=True)
+    ranked = checkpoint(ranked)
     find = neighbours or exact_neighbours
-    neighbours = find(ranked.select("_id", "features"), minority).checkpoint(eager=True)
+    neighbours = checkpoint(find(ranked.select("_id", "features"), minority))
     n_count = neighbours.groupBy("_id").agg(F.count(F.lit(1)).alias("_m"))
     children = ranked.join(n_count, "_id").select(
         "_id", "features", "_m", F.explode(F.sequence(F.lit(1), F.col("_children"))).alias("_child")
