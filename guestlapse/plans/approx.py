@@ -60,7 +60,9 @@ def lsh_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NEIG
     bucket holds nearby rows rather than a fixed count; rows far from every
     other row may get fewer than k neighbours.
     """
-    vec = pool.select("_id", "features", array_to_vector("features").alias("v"))
+    # Pool rows are complete; the fill only keeps the vector cast safe wherever the optimizer places it.
+    filled = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
+    vec = pool.select("_id", "features", array_to_vector(filled).alias("v"))
     spread = pool.select(F.stddev(F.col("features")[6])).first()[0] or 1.0
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=max(spread / 2.0, 1e-9), numHashTables=tables, seed=seed)
     hashed = lsh.fit(vec).transform(vec).select("_id", "features", F.posexplode(F.col("h")).alias("t", "hv"))
