@@ -50,6 +50,7 @@ def customer_booking_stats(bookings_current: DataFrame) -> DataFrame:
     return bookings_current.groupBy("customer_id").agg(
         F.max("check_in_date").alias("last_check_in"),
         F.max(F.when(done, F.col("check_in_date"))).alias("last_completed_check_in"),
+        F.count(F.lit(1)).alias("booking_rows"),
         F.count_if(done).alias("completed"),
         F.count_if(status == config.CANCELLED).alias("cancelled"),
         F.count_if(status == config.NO_SHOW).alias("no_show"),

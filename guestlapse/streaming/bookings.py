@@ -47,12 +47,47 @@ def week_start(d) -> F.Column:
 
 
 class BookingState:
-    """Current bookings, status counts per check-in week and per-customer booking aggregates, kept by micro-batch merges."""
+    """Current bookings, status counts per check-in week and per-customer booking aggregates, kept by micro-batch merges.
 
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
+    The current table is split into ``buckets`` by a hash of booking_id and a
+    micro-batch rewrites only the buckets it touches.  Status counts and the
+    additive customer aggregates (counts, spend, nights) are updated from the
+    touched bookings' old and new versions; the latest check-ins and the largest
+    spend are recomputed from the current table only for customers where a
+    replaced version held that maximum.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, buckets: int = 64):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.store = Store(spark, root)
         self.customers = customers
+        self.buckets = buckets
+
+    # -- current table, by bucket ------------------------------------------------------------
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("booking_id"), F.lit(self.buckets)).cast("int")
+
+    def _bucket_paths(self, where: dict[str, int], buckets=None) -> list[str]:
+        out = []
+        for name, version in sorted(where.items()):
+            if name.startswith("current_b"):
+                b = int(name[len("current_b"):])
+                if buckets is None or b in buckets:
+                    out.append(f"{self.root}/current/v{version:06d}/_bucket={b}")
+        return out
+
+    def _read_current(self, where: dict[str, int], buckets=None) -> DataFrame:
+        paths = self._bucket_paths(where, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schemas.BOOKINGS)
+        return self.spark.read.schema(schemas.BOOKINGS).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self._read_current(self.store.locations())
+
+    # -- merge ------------------------------------------------------------------------------
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch:{batch_id}"
@@ -60,44 +95,89 @@ class BookingState:
             return
         spark = self.spark
         version = self.store.version() + 1
-        if self.store.has("current"):
-            cur = self.store.read("current")
-            counts = self.store.read("status_counts")
-            stats = self.store.read("customer_stats")
-        else:
-            cur = spark.createDataFrame([], schemas.BOOKINGS)
-            counts = spark.createDataFrame([], COUNTS_SCHEMA)
-            stats = None
+        where = self.store.locations()
         incoming = latest_per_key(batch.select(*schemas.BOOKING_COLUMNS), ["booking_id"], [F.col("updated_at").desc()])
+        incoming = incoming.withColumn("_bucket", self._bucket())
+        # At most one row per bucket.
+        touched = {r["_bucket"] for r in incoming.select("_bucket").distinct().collect()}
+        old = self._read_current(where, touched)
         keys = incoming.select("booking_id")
-        before = cur.join(keys, "booking_id", "left_semi")
-        merged = latest_per_key(cur.unionByName(incoming), ["booking_id"], [F.col("updated_at").desc()])
-        after = merged.join(keys, "booking_id", "left_semi")
+        before = old.join(keys, "booking_id", "left_semi")
+        merged = latest_per_key(old.unionByName(incoming.drop("_bucket")), ["booking_id"], [F.col("updated_at").desc()])
+        path = f"{self.root}/current/v{version:06d}"
+        merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        written = spark.read.schema(schemas.BOOKINGS).parquet(*[f"{path}/_bucket={b}" for b in sorted(touched)])
+        after = written.join(keys, "booking_id", "left_semi")
+
+        counts = self.store.read("status_counts") if self.store.has("status_counts") else spark.createDataFrame([], COUNTS_SCHEMA)
 
-        # Status counts: remove the touched bookings' old cells, add their new ones.
         def cells(df: DataFrame, sign: int) -> DataFrame:
             return df.groupBy(week_start(F.col("check_in_date")).alias("week_start"), "status").agg(
                 (F.count(F.lit(1)) * sign).alias("bookings")
             )
 
         new_counts = (
-            counts.unionByName(cells(before, -1)).unionByName(cells(after, 1))
+            counts.unionByName(cells(before, -1))
+            .unionByName(cells(after, 1))
             .groupBy("week_start", "status")
             .agg(F.sum("bookings").cast("long").alias("bookings"))
             .where(F.col("bookings") > 0)
         )
-        n_cur = self.store.stage("current", merged, version)
         self.store.stage("status_counts", new_counts, version)
+        self.store.stage("customer_stats", self._updated_stats(where, before, after), version)
+        tables = {f"current_b{b:04d}" for b in touched} | {"status_counts", "customer_stats"}
+        self.store.commit(version, label, [], tables)
+
+    def _updated_stats(self, where: dict[str, int], before: DataFrame, after: DataFrame) -> DataFrame:
+        """Customer aggregates after replacing the ``before`` versions of the touched bookings by ``after``."""
+        spark = self.spark
+        stats = self.store.read("customer_stats") if self.store.has("customer_stats") else None
+        additive = ["booking_rows", "completed", "cancelled", "no_show", "spent_cents", "spent_rows", "nights"]
+        maxima = ["last_check_in", "last_completed_check_in", "spent_max"]
+
+        def contrib(df: DataFrame, sign: int) -> DataFrame:
+            agg = features.customer_booking_stats(df.select(*features.STAT_BOOKING_COLUMNS))
+            return agg.select(
+                "customer_id",
+                *[(F.coalesce(F.col(c), F.lit(0)) * sign).alias(c) for c in additive],
+                *[(F.col(c) if sign > 0 else F.lit(None).cast(agg.schema[c].dataType)).alias(c) for c in maxima],
+                *[(F.col(c) if sign < 0 else F.lit(None).cast(agg.schema[c].dataType)).alias(f"_old_{c}") for c in maxima],
+            )
 
-        # Customer aggregates: recompute only the customers the batch touched, from the new current table.
-        written = self.store.spark.read.parquet(self.store._path("current", version))
-        touched = incoming.select("customer_id").distinct()
-        fresh = features.customer_booking_stats(
-            written.join(touched, "customer_id", "left_semi").select(*features.STAT_BOOKING_COLUMNS)
+        removed, added = contrib(before, -1), contrib(after, 1)
+        if stats is None:
+            base = spark.createDataFrame([], added.schema).drop(*[f"_old_{c}" for c in maxima])
+        else:
+            base = stats
+        base = base.select(
+            "customer_id",
+            *[F.col(c) for c in additive],
+            *[F.col(c) for c in maxima],
+            *[F.lit(None).cast(base.schema[c].dataType).alias(f"_old_{c}") for c in maxima],
+        )
+        combined = base.unionByName(removed).unionByName(added).groupBy("customer_id").agg(
+            *[F.sum(c).alias(c) for c in additive],
+            *[F.max(c).alias(c) for c in maxima],
+            *[F.max(f"_old_{c}").alias(f"_old_{c}") for c in maxima],
+        )
+        # A replaced version that held a maximum may lower it: recompute those customers exactly.
+        dirty_cond = None
+        for c in maxima:
+            cond = F.col(f"_old_{c}").isNotNull() & (F.col(f"_old_{c}") >= F.col(c))
+            dirty_cond = cond if dirty_cond is None else dirty_cond | cond
+        combined = combined.withColumn("_dirty", F.coalesce(dirty_cond, F.lit(False)))
+        clean = combined.where(~F.col("_dirty")).select("customer_id", *additive, *maxima)
+        dirty = combined.where(F.col("_dirty")).select("customer_id")
+        fresh_current = self._read_current(where).join(before.select("booking_id"), "booking_id", "left_anti").unionByName(after)
+        exact = features.customer_booking_stats(
+            fresh_current.join(dirty, "customer_id", "left_semi").select(*features.STAT_BOOKING_COLUMNS)
+        )
+        out = clean.unionByName(exact.select("customer_id", *additive, *maxima))
+        # Customers left without any current booking have no row.
+        return out.where(F.col("booking_rows") > 0).select(
+            "customer_id", "last_check_in", "last_completed_check_in", "booking_rows", "completed", "cancelled",
+            "no_show", "spent_cents", "spent_rows", "spent_max", "nights",
         )
-        new_stats = fresh if stats is None else stats.join(touched, "customer_id", "left_anti").unionByName(fresh)
-        self.store.stage("customer_stats", new_stats, version)
-        self.store.commit(version, label, [("current", 0, 0, n_cur), ("status_counts", 0, 0, 0), ("customer_stats", 0, 0, 0)], {"current", "status_counts", "customer_stats"})
 
     def run(self, stream: DataFrame, checkpoint: str):
         return (
@@ -135,7 +215,7 @@ def stream_booking_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_booking_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _booking_state(spark, tables_dir, "stream_booking_upsert").store.read("current").select(*schemas.BOOKING_COLUMNS)
+    return _booking_state(spark, tables_dir, "stream_booking_upsert").current().select(*schemas.BOOKING_COLUMNS)
 
 
 def stream_weekly_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
