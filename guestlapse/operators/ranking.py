@@ -103,25 +103,40 @@ def with_running_totals(
     return out.drop("_range", *[f"_local_{v}" for v in values], *[f"_before_{v}" for v in values])
 
 
+# Largest group of values whose exact percentiles are merged in one task's buffer.
+SINGLE_BUFFER_LIMIT = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     fractions: Sequence[float],
     groups: Sequence[str] = (),
     partitions: int | None = None,
+    single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles: the q quantile lies at 0-based position q * (n - 1).
 
     One row per group (one row overall without groups, with n = 0 and null
     quantiles when there are no values): the groups, n, then q_<i> per fraction.
-    Only the order statistics next to each position are picked out of a
-    distributed rank, so no task ever holds all values.  ``groups`` must have
-    few values.
+
+    The size of the largest group is checked first.  Up to ``single_buffer_limit``
+    values, Spark's exact ``percentile`` aggregate merges each group's value
+    counts in one buffer; beyond it, the order statistics next to each position
+    are picked out of a distributed rank, so no task ever holds all values.
+    ``groups`` must have few values.
     """
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    if largest <= single_buffer_limit:
+        exact = vals.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("n"), *[F.percentile("_v", float(q)).alias(f"q_{i}") for i, q in enumerate(fractions)]
+        )
+        return exact.select(*groups, F.col("n").cast("long").alias("n"), *[f"q_{i}" for i in range(len(fractions))])
     ranked = with_position(vals, [F.col("_v").asc()], groups=groups, name="_pos", partitions=partitions)
-    n = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    n = sizes
     wanted = []
     for i, q in enumerate(fractions):
         exact = (F.col("n") - 1) * F.lit(float(q))
