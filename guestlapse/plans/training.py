@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -250,40 +252,35 @@ def weighted_rows(rows: DataFrame) -> DataFrame:
 def _newton_sums(data: DataFrame, beta: list[float]) -> tuple[float, list[float], list[list[float]]]:
     """Objective, gradient and Hessian of the weighted log-loss at beta, in one aggregation pass.
 
-    The result is (d + 1) * (d + 2) / 2 + d + 2 numbers for d features, whatever
-    the number of rows; partial aggregation sums them on the executors.
+    Each row contributes one vector of (d + 1)(d + 2)/2 + d + 2 terms for d
+    features; ``Summarizer.sum`` adds them on the executors (partial sums per
+    task, merged in a tree), so the driver receives a fixed-size vector
+    whatever the number of rows.  The expressions are written as SQL text,
+    which the JVM parses in a few calls.
     """
     d = len(beta) - 1
-    x = [F.lit(1.0)] + [F.col("features")[i] for i in range(d)]
-    # beta enters as one array literal, so every pass reuses the same generated code.
-    b = F.lit(list(map(float, beta)))
-    z = b[0]
-    for i in range(d):
-        z = z + b[i + 1] * x[i + 1]
-    zc = F.col("_z")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-zc))
-    loss = F.greatest(zc, F.lit(0.0)) + F.log1p(F.exp(-F.abs(zc))) - F.col("label") * zc
-    staged = (
-        data.select("label", "weight", "features", z.alias("_z"))
-        .select(
-            *[x[a].alias(f"_x{a}") for a in range(1, d + 1)],
-            (F.col("weight") * loss).alias("_wl"),
-            (F.col("weight") * (p - F.col("label"))).alias("_r"),
-            (F.col("weight") * p * (F.lit(1.0) - p)).alias("_c"),
-        )
-        .withColumn("_x0", F.lit(1.0))
+    coef = "array(" + ", ".join(repr(float(v)) for v in beta[1:]) + ")"
+    z = f"aggregate(zip_with(features, {coef}, (x, w) -> x * w), CAST({float(beta[0])!r} AS DOUBLE), (acc, v) -> acc + v)"
+    p = "1.0D / (1.0D + exp(-_z))"
+    staged = data.selectExpr("label", "weight", "features", f"{z} AS _z").selectExpr(
+        *[f"features[{i}] AS _x{i + 1}" for i in range(d)],
+        "weight * (greatest(_z, 0.0D) + log1p(exp(-abs(_z))) - label * _z) AS _wl",
+        f"weight * ({p} - label) AS _r",
+        f"weight * {p} * (1.0D - {p}) AS _c",
     )
-    # Written as SQL text: one call builds all (d + 1)(d + 2)/2 + d + 2 sums.
-    exprs = ["sum(_wl) AS j"]
-    exprs += [f"sum(_r * _x{a}) AS g{a}" for a in range(d + 1)]
-    exprs += [f"sum(_c * _x{a} * _x{b}) AS h{a}_{b}" for a in range(d + 1) for b in range(a, d + 1)]
-    row = staged.selectExpr(*exprs).first()
-    grad = [row[f"g{a}"] for a in range(d + 1)]
+    xs = ["1.0D"] + [f"_x{a}" for a in range(1, d + 1)]
+    terms = ["_wl"] + [f"_r * {xs[a]}" for a in range(d + 1)]
+    terms += [f"_c * {xs[a]} * {xs[b]}" for a in range(d + 1) for b in range(a, d + 1)]
+    vec = staged.selectExpr(f"array({', '.join(terms)}) AS _t").select(array_to_vector("_t").alias("_t"))
+    total = vec.select(Summarizer.sum(F.col("_t")).alias("s")).first()["s"].toArray()
+    grad = list(total[1 : d + 2])
     hess = [[0.0] * (d + 1) for _ in range(d + 1)]
+    k = d + 2
     for a in range(d + 1):
         for b in range(a, d + 1):
-            hess[a][b] = hess[b][a] = row[f"h{a}_{b}"]
-    return row["j"], grad, hess
+            hess[a][b] = hess[b][a] = float(total[k])
+            k += 1
+    return float(total[0]), grad, hess
 
 
 def fit_logistic(rows: DataFrame, c: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> ChurnModel:
