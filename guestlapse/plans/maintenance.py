@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlapse import config, schemas
+from guestlapse.operators.ranking import checkpoint
 from guestlapse.operators.versions import latest_per_key
 from guestlapse.plans import batch, retention
 from guestlapse.session import run_dir
@@ -92,12 +93,14 @@ def weekly_refresh(
     version = store.version() + 1
     prev = {t: store.read(t) for t in (*STORE_TABLES, "quarantine")}
     prev_n = {t: prev[t].count() for t in prev}
-    kept_c, kept_b, kept_s = retention.apply_retention(prev["customers"], prev["bookings"], prev["support_logs"], as_of)
+    # The pruned ids and the resolved batch rows feed several tables: materialise each once.
+    pruned = checkpoint(retention.pruned_customer_ids(prev["customers"], prev["bookings"], as_of))
+    kept_c, kept_b, kept_s = retention.apply_retention(prev["customers"], prev["bookings"], prev["support_logs"], as_of, pruned)
     new_keys = batch.assign_customer_keys(prev["customers"], customer_batch)
     new_customers = new_keys.select(*[f.name for f in schemas.CUSTOMERS.fields])
     customers_after = kept_c.unionByName(new_customers)
 
-    resolved = _guest_resolution(customers_after, new_keys, booking_batch)
+    resolved = checkpoint(_guest_resolution(customers_after, new_keys, booking_batch))
     rejected = resolved.where(F.col("_exists").isNull()).select(
         *[c for c in QUARANTINE_SCHEMA_COLUMNS if c != "reason"],
         F.when(F.col("_guest").isNull(), "no_guest").otherwise("unknown_guest").alias("reason"),

@@ -45,10 +45,15 @@ def prune_customers(customers: DataFrame, bookings: DataFrame, support_logs: Dat
     return pruned.join(logs, "customer_id", "left").select("customer_id", F.coalesce("log_rows", F.lit(0)).cast("long").alias("log_rows"))
 
 
-def apply_retention(customers: DataFrame, bookings: DataFrame, support_logs: DataFrame, as_of=config.DEFAULT_AS_OF):
-    """(customers, bookings, support_logs) after retention: old rows, customers left without bookings and their logs go."""
+def apply_retention(
+    customers: DataFrame, bookings: DataFrame, support_logs: DataFrame, as_of=config.DEFAULT_AS_OF, pruned: DataFrame | None = None
+):
+    """(customers, bookings, support_logs) after retention: old rows, customers left without bookings and their logs go.
+
+    ``pruned`` may pass the already computed ids of customers without a remaining booking.
+    """
     kept_b = kept_bookings(bookings, as_of)
-    pruned = pruned_customer_ids(customers, bookings, as_of)
+    pruned = pruned if pruned is not None else pruned_customer_ids(customers, bookings, as_of)
     kept_c = customers.join(pruned, "customer_id", "left_anti")
     kept_s = kept_logs(support_logs, as_of).join(pruned, "customer_id", "left_anti")
     return kept_c, kept_b, kept_s
