@@ -31,35 +31,129 @@ class Interrupted(RuntimeError):
     """Raised by a refresh asked to stop after a given write, to rehearse restarts."""
 
 
+MONTH = "_month"
+
+
+def with_month(table: str, df: DataFrame) -> DataFrame:
+    """Add the partition column: the month of check-in for bookings, of the contact for support logs."""
+    source = F.col("check_in_date") if table == "bookings" else F.to_date("date")
+    return df.withColumn(MONTH, F.date_format(source, "yyyy-MM"))
+
+
+PARTITIONED = {"bookings": schemas.BOOKINGS, "support_logs": schemas.SUPPORT_LOGS}
+
+
 def historical_load(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
-    """Load the raw tables as they are into the store, replacing earlier contents; report rows stored."""
+    """Load the raw tables as they are into the store, replacing earlier contents; report rows stored.
+
+    Bookings and support logs are stored by month, so retention and weekly
+    merges later touch only the months they change.
+    """
     for name in STORE_TABLES:
         check_schema(spark, tables_dir, name)  # reject before anything is written
     version = store.version() + 1
-    report = []
-    for name in STORE_TABLES:
-        df = read_table(spark, tables_dir, name)
-        n = store.stage(name, df, version)
-        report.append((name, 0, n, n))
-    empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
-    store.stage("quarantine", empty, version)
+    report, parts = [], {}
+    n = store.stage("customers", read_table(spark, tables_dir, "customers"), version)
+    report.append(("customers", 0, n, n))
+    for name in ("bookings", "support_logs"):
+        written = store.stage_partitions(name, with_month(name, read_table(spark, tables_dir, name)), version, MONTH)
+        # Months of an earlier load that the new data lacks are dropped.
+        dropped = {p: None for p in store.partitions(name) if p not in written}
+        parts[name] = {**written, **dropped}
+        total = sum(written.values())
+        report.append((name, 0, total, total))
+    store.stage("quarantine", spark.createDataFrame([], QUARANTINE_SCHEMA), version)
     report.append(("quarantine", 0, 0, 0))
-    store.commit(version, f"load:{version}", report, set(STORE_TABLES) | {"quarantine"})
+    store.commit(version, f"load:{version}", report, {"customers", "quarantine"}, parts)
     return spark.createDataFrame([(n, r) for n, _, _, r in report[:3]], "table_name string, row_count bigint")
 
 
+def _read(store: Store, table: str, only: set[str] | None = None) -> DataFrame:
+    if table in PARTITIONED:
+        return store.read(table, PARTITIONED[table], only)
+    return store.read(table)
+
+
+def _month_of(d) -> str:
+    return f"{MONTH}={d.year:04d}-{d.month:02d}"
+
+
+class _Retained:
+    """What retention leaves of the partitioned tables, with the partitions it rewrites or drops."""
+
+    def __init__(self, store: Store, as_of):
+        import datetime as dt
+
+        as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+        self.as_of = as_of
+        self.cutoff = as_of - dt.timedelta(days=config.RETENTION_DAYS)
+        self.boundary = _month_of(self.cutoff)
+        self.store = store
+
+    def expired(self, table: str) -> set[str]:
+        return {p for p in self.store.partitions(table) if p < self.boundary}
+
+    def kept(self, table: str) -> DataFrame:
+        live = set(self.store.partitions(table)) - self.expired(table)
+        df = _read(self.store, table, live)
+        if table == "bookings":
+            return retention.kept_bookings(df, self.as_of)
+        return retention.kept_logs(df, self.as_of)
+
+
+def _prune_logs(kept_logs: DataFrame, pruned: DataFrame) -> set[str]:
+    """The log months holding logs of pruned customers (one row per month comes back)."""
+    doomed = kept_logs.join(pruned, "customer_id", "left_semi")
+    months = {f"{MONTH}={r[MONTH]}" for r in with_month("support_logs", doomed).select(MONTH).distinct().collect()}
+    return months
+
+
 def retention_cleanup(spark: SparkSession, store: Store, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Apply retention as one store version; report deleted and remaining rows per table."""
+    """Apply retention as one store version; report deleted and remaining rows per table.
+
+    Months wholly before the cutoff are dropped without reading them; only the
+    cutoff month and the log months of pruned customers are rewritten.
+    """
     label = f"retention:{as_of}"
     version = store.version() + 1
-    before = {t: store.read(t) for t in STORE_TABLES}
-    prev = {t: before[t].count() for t in STORE_TABLES}
-    kept = dict(zip(STORE_TABLES, retention.apply_retention(before["customers"], before["bookings"], before["support_logs"], as_of)))
-    report = []
-    for t in STORE_TABLES:
-        n = store.stage(t, kept[t], version)
-        report.append((t, prev[t] - n, 0, n))
-    store.commit(version, label, report, set(STORE_TABLES))
+    plan = _Retained(store, as_of)
+    prev = {t: store.rows(t) for t in STORE_TABLES}
+    customers = store.read("customers")
+    kept_b = plan.kept("bookings")
+    pruned = checkpoint(customers.select("customer_id").distinct().join(kept_b.select("customer_id"), "customer_id", "left_anti"))
+    kept_c = customers.join(pruned, "customer_id", "left_anti")
+    kept_s = plan.kept("support_logs")
+    parts = {}
+    # Bookings: drop expired months, rewrite the cutoff month if it holds expired rows.
+    b_parts = {p: None for p in plan.expired("bookings")}
+    if plan.boundary in store.partitions("bookings"):
+        b_parts.update(store.stage_partitions("bookings", with_month("bookings", retention.kept_bookings(_read(store, "bookings", {plan.boundary}), plan.as_of)), version, MONTH))
+        if plan.boundary not in b_parts:
+            b_parts[plan.boundary] = None
+    parts["bookings"] = b_parts
+    # Logs: drop expired months; rewrite the cutoff month and months with logs of pruned customers.
+    s_parts = {p: None for p in plan.expired("support_logs")}
+    redo = _prune_logs(kept_s, pruned) | ({plan.boundary} & set(store.partitions("support_logs")))
+    if redo:
+        rewritten = kept_s.join(pruned, "customer_id", "left_anti")
+        rewritten = with_month("support_logs", rewritten).where(F.concat(F.lit(f"{MONTH}="), F.col(MONTH)).isin(*redo))
+        written = store.stage_partitions("support_logs", rewritten, version, MONTH)
+        s_parts.update(written)
+        s_parts.update({p: None for p in redo if p not in written})
+    parts["support_logs"] = s_parts
+    n_c = store.stage("customers", kept_c, version)
+
+    def remaining(table: str, changed: dict[str, int | None]) -> int:
+        untouched = {p: n for p, (_, n) in store.partitions(table).items() if p not in changed}
+        return sum(untouched.values()) + sum(n for n in changed.values() if n)
+
+    n_b, n_s = remaining("bookings", b_parts), remaining("support_logs", s_parts)
+    report = [
+        ("customers", prev["customers"] - n_c, 0, n_c),
+        ("bookings", prev["bookings"] - n_b, 0, n_b),
+        ("support_logs", prev["support_logs"] - n_s, 0, n_s),
+    ]
+    store.commit(version, label, report, {"customers"}, parts)
     return spark.createDataFrame([(t, d, r) for t, d, _, r in report], "table_name string, deleted_rows bigint, remaining_rows bigint")
 
 
@@ -83,20 +177,24 @@ def weekly_refresh(
 ) -> DataFrame:
     """Retention, then merge the week's sign-ups and bookings; one store version per week.
 
-    A week already committed returns its recorded report.  ``stop_after`` names
-    a table write after which the run stops, to rehearse restarts.
+    Only the booking months that retention cuts or the week's bookings touch
+    (including months that held a re-sent booking's stored version) are
+    rewritten.  A week already committed returns its recorded report.
+    ``stop_after`` names a write after which the run stops, to rehearse restarts.
     """
     label = f"week:{week}"
-    done = store.applied(label)
-    if done is not None:
+    if store.applied(label) is not None:
         return store.report(label)
     version = store.version() + 1
-    prev = {t: store.read(t) for t in (*STORE_TABLES, "quarantine")}
-    prev_n = {t: prev[t].count() for t in prev}
+    plan = _Retained(store, as_of)
+    prev_n = {t: store.rows(t) for t in (*STORE_TABLES, "quarantine")}
+    prev_customers = store.read("customers")
+    kept_b = plan.kept("bookings")
     # The pruned ids and the resolved batch rows feed several tables: materialise each once.
-    pruned = checkpoint(retention.pruned_customer_ids(prev["customers"], prev["bookings"], as_of))
-    kept_c, kept_b, kept_s = retention.apply_retention(prev["customers"], prev["bookings"], prev["support_logs"], as_of, pruned)
-    new_keys = batch.assign_customer_keys(prev["customers"], customer_batch)
+    pruned = checkpoint(prev_customers.select("customer_id").distinct().join(kept_b.select("customer_id"), "customer_id", "left_anti"))
+    kept_c = prev_customers.join(pruned, "customer_id", "left_anti")
+    kept_s = plan.kept("support_logs")
+    new_keys = batch.assign_customer_keys(prev_customers, customer_batch)
     new_customers = new_keys.select(*[f.name for f in schemas.CUSTOMERS.fields])
     customers_after = kept_c.unionByName(new_customers)
 
@@ -106,23 +204,58 @@ def weekly_refresh(
         F.when(F.col("_guest").isNull(), "no_guest").otherwise("unknown_guest").alias("reason"),
     )
     accepted_rows = resolved.where(F.col("_exists")).withColumn("customer_id", F.col("_guest"))
-    accepted = latest_per_key(batch.batch_as_versions(accepted_rows), ["booking_id"], batch.newest_first())
-    bookings_after = kept_b.join(accepted.select("booking_id"), "booking_id", "left_anti").unionByName(accepted)
-    quarantine_after = prev["quarantine"].unionByName(rejected)
+    accepted = checkpoint(latest_per_key(batch.batch_as_versions(accepted_rows), ["booking_id"], batch.newest_first()))
+
+    # Booking months to rewrite: the cutoff month, the months of the week's bookings and of the versions they replace.
+    replaced = kept_b.join(accepted.select("booking_id"), "booking_id", "left_semi")
+    touched = {
+        f"{MONTH}={r[MONTH]}"
+        for r in with_month("bookings", replaced.select("check_in_date")).unionByName(with_month("bookings", accepted.select("check_in_date")))
+        .select(MONTH).distinct().collect()
+    }
+    b_live = set(store.partitions("bookings"))
+    redo_b = touched | ({plan.boundary} & b_live)
+    # Stored rows of the months to rebuild, after retention (expired months contribute none).
+    keep_from = (redo_b & b_live) - plan.expired("bookings")
+    old_rows = (
+        retention.kept_bookings(_read(store, "bookings", keep_from), plan.as_of)
+        if keep_from
+        else spark.createDataFrame([], schemas.BOOKINGS)
+    )
+    # The week's bookings are merged after retention, so they stay whatever their check-in month.
+    rebuilt = old_rows.join(accepted.select("booking_id"), "booking_id", "left_anti").unionByName(accepted)
+    rebuilt = with_month("bookings", rebuilt).where(F.concat(F.lit(f"{MONTH}="), F.col(MONTH)).isin(*redo_b))
+    quarantine_after = store.read("quarantine").unionByName(rejected)
 
-    def stage(name: str, df: DataFrame) -> int:
-        n = store.stage(name, df, version)
+    def stop(name: str) -> None:
         if stop_after == name:
             raise Interrupted(f"stopped after writing {name} of version {version}")
-        return n
-
-    n_c = stage("customers", customers_after)
-    n_b = stage("bookings", bookings_after)
-    n_s = stage("support_logs", kept_s)
-    n_q = stage("quarantine", quarantine_after)
-    added_c = n_c - spark.read.parquet(store._path("customers", version)).join(
-        prev["customers"].select("customer_id").distinct(), "customer_id", "left_semi"
-    ).count()
+
+    n_c = store.stage("customers", customers_after, version)
+    stop("customers")
+    b_written = store.stage_partitions("bookings", rebuilt, version, MONTH) if redo_b else {}
+    b_parts = {p: None for p in plan.expired("bookings")}
+    b_parts.update(b_written)
+    b_parts.update({p: None for p in redo_b if p not in b_written and p in b_live})
+    stop("bookings")
+    s_parts = {p: None for p in plan.expired("support_logs")}
+    redo_s = _prune_logs(kept_s, pruned) | ({plan.boundary} & set(store.partitions("support_logs")))
+    if redo_s:
+        rewritten = with_month("support_logs", kept_s.join(pruned, "customer_id", "left_anti"))
+        rewritten = rewritten.where(F.concat(F.lit(f"{MONTH}="), F.col(MONTH)).isin(*redo_s))
+        s_written = store.stage_partitions("support_logs", rewritten, version, MONTH)
+        s_parts.update(s_written)
+        s_parts.update({p: None for p in redo_s if p not in s_written})
+    stop("support_logs")
+    n_q = store.stage("quarantine", quarantine_after, version)
+    stop("quarantine")
+
+    def remaining(table: str, changed: dict[str, int | None]) -> int:
+        untouched = {p: n for p, (_, n) in store.partitions(table).items() if p not in changed}
+        return sum(untouched.values()) + sum(n for n in changed.values() if n)
+
+    n_b, n_s = remaining("bookings", b_parts), remaining("support_logs", s_parts)
+    added_c = new_customers.count()
     added_b = accepted.count()
     added_q = n_q - prev_n["quarantine"]
     report = [
@@ -131,7 +264,7 @@ def weekly_refresh(
         ("support_logs", prev_n["support_logs"] - n_s, 0, n_s),
         ("quarantine", 0, added_q, n_q),
     ]
-    store.commit(version, label, report, {"customers", "bookings", "support_logs", "quarantine"})
+    store.commit(version, label, report, {"customers", "quarantine"}, {"bookings": b_parts, "support_logs": s_parts})
     return store.report(label)
 
 

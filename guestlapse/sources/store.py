@@ -1,22 +1,28 @@
 """The churn store: versioned Parquet tables with an append-only commit log.
 
-Every update writes the tables it changes to a new version folder and then
-appends one row per table to ``_log``.  Readers resolve each table through the
-log, so they see either the whole update or none of it, and a table is never
-overwritten while it is being read.  The log also records which labelled
-update (e.g. a week) produced each version, so an update is applied once.
+Every update writes what it changes to a new version folder and then appends
+its rows to ``_log``.  Readers resolve each table through the log, so they see
+either the whole update or none of it, and nothing is overwritten while it is
+being read.  The log also records which labelled update (e.g. a week)
+produced each version, so an update is applied once.
+
+Large tables are kept as partitions (e.g. one per check-in month): the log
+maps each partition to the version folder holding it, so an update rewrites
+only the partitions it touches and retention drops whole old partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = (
     "version int, label string, table_name string, data_version int, "
     "deleted_rows bigint, added_rows bigint, remaining_rows bigint"
 )
+DROPPED = -1  # data_version of a dropped partition
 
 
 class Store:
@@ -39,22 +45,56 @@ class Store:
     def _path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
 
-    def locations(self) -> dict[str, int]:
-        """Data version of each table at the latest commit (the log has a few rows per update)."""
+    def _latest(self) -> dict[str, tuple[int, int]]:
+        """(data version, rows) of every table and partition at the latest commit.
+
+        The log holds a few rows per table and partition and update, so it is
+        small enough to read on the driver.
+        """
         log = self._log()
         if log is None:
             return {}
-        rows = log.groupBy("table_name").agg(F.max_by("data_version", "version").alias("dv")).collect()
-        return {r["table_name"]: r["dv"] for r in rows}
+        rows = (
+            log.where(F.col("data_version").isNotNull())
+            .groupBy("table_name")
+            .agg(F.max_by(F.struct("data_version", "remaining_rows"), "version").alias("v"))
+            .collect()
+        )
+        return {r["table_name"]: (r["v"]["data_version"], r["v"]["remaining_rows"]) for r in rows}
 
-    def read(self, table: str) -> DataFrame:
+    def locations(self) -> dict[str, int]:
+        return {name: dv for name, (dv, _) in self._latest().items() if dv != DROPPED}
+
+    def partitions(self, table: str) -> dict[str, tuple[int, int]]:
+        """Live partitions of a partitioned table: 'column=value' -> (data version, rows)."""
+        prefix = f"{table}@"
+        return {n[len(prefix):]: v for n, v in self._latest().items() if n.startswith(prefix) and v[0] != DROPPED}
+
+    def rows(self, table: str) -> int:
+        parts = self.partitions(table)
+        if parts:
+            return sum(n or 0 for _, n in parts.values())
+        return self._latest().get(table, (0, 0))[1] or 0
+
+    def read(self, table: str, schema: T.StructType | None = None, only: set[str] | None = None) -> DataFrame:
+        """A table as of the latest commit; for a partitioned table, optionally only some partitions."""
+        parts = self.partitions(table)
+        if parts or only is not None:
+            paths = [f"{self._path(table, dv)}/{p}" for p, (dv, _) in sorted(parts.items()) if only is None or p in only]
+            if not paths:
+                if schema is None:
+                    raise KeyError(f"store table {table} has no partitions in {self.root}")
+                return self.spark.createDataFrame([], schema)
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            return reader.parquet(*paths)
         where = self.locations()
         if table not in where:
             raise KeyError(f"store table {table} does not exist in {self.root}")
-        return self.spark.read.parquet(self._path(table, where[table]))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self._path(table, where[table]))
 
     def has(self, table: str) -> bool:
-        return table in self.locations()
+        return table in self.locations() or bool(self.partitions(table))
 
     def applied(self, label: str) -> DataFrame | None:
         """The report rows of an already committed update with this label, if any."""
@@ -65,26 +105,55 @@ class Store:
         return rows if not rows.isEmpty() else None
 
     def stage(self, table: str, df: DataFrame, version: int) -> int:
-        """Write one table of a pending version (overwriting a partial earlier attempt) and return its row count."""
+        """Write one whole table of a pending version (overwriting a partial earlier attempt); return its rows."""
         path = self._path(table, version)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).count()
 
-    def commit(self, version: int, label: str, report: list[tuple[str, int, int, int]], tables: set[str]) -> None:
-        """Make a staged version visible: one log file per commit, appended atomically by the job commit.
-
-        ``tables`` are the tables staged in this version; ``report`` carries the
-        row counts to record (tables without a report row are logged with zeros).
+    def stage_partitions(self, table: str, df: DataFrame, version: int, column: str) -> dict[str, int]:
+        """Write the partitions present in ``df`` by ``column``; return 'column=value' -> rows."""
+        path = self._path(table, version)
+        df.write.mode("overwrite").partitionBy(column).parquet(path)
+        try:
+            written = self.spark.read.parquet(path)
+        except AnalysisException:
+            return {}
+        if column not in written.columns:
+            return {}
+        # One row per partition written.
+        counts = written.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
+        return {f"{column}={r[column]}": r["n"] for r in counts}
+
+    def commit(
+        self,
+        version: int,
+        label: str,
+        report: list[tuple[str, int, int, int]],
+        tables: set[str],
+        partitions: dict[str, dict[str, int | None]] | None = None,
+    ) -> None:
+        """Make a staged version visible with one log append (atomic at the job commit).
+
+        ``tables``: whole tables staged in this version.  ``partitions``: per
+        partitioned table, the partitions staged here ('column=value' -> rows) or
+        dropped (-> None).  ``report`` rows carry per-table counts for readers of
+        the update's report; they do not move any table.
         """
-        where = self.locations()
-        counts = {name: (deleted, added, remaining) for name, deleted, added, remaining in report}
-        names = list(counts) + sorted(set(tables) - set(counts))
-        rows = [
-            (version, label, name, version if name in tables else where.get(name, version), *counts.get(name, (0, 0, 0)))
-            for name in names
-        ]
+        where = self._latest()
+        rows = []
+        for name, deleted, added, remaining in report:
+            dv = version if name in tables else (where.get(name, (None, None))[0] if name in where else None)
+            rows.append((version, label, name, dv if name in tables or name in where else None, deleted, added, remaining))
+        reported = {r[0] for r in report}
+        for name in sorted(set(tables) - reported):
+            rows.append((version, label, name, version, 0, 0, 0))
+        for table, parts in (partitions or {}).items():
+            for part, n in parts.items():
+                rows.append((version, label, f"{table}@{part}", version if n is not None else DROPPED, 0, 0, n))
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     def report(self, label: str) -> DataFrame:
         log = self._log()
-        return log.where(F.col("label") == label).select("table_name", "deleted_rows", "added_rows", "remaining_rows")
+        return log.where((F.col("label") == label) & ~F.col("table_name").contains("@")).select(
+            "table_name", "deleted_rows", "added_rows", "remaining_rows"
+        )
