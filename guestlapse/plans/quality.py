@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from guestlapse import config, schemas
 from guestlapse.functions.values import (
-    above,
     any_null,
     any_of,
     as_text,

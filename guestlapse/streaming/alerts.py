@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlapse import config
 from guestlapse.operators.versions import current_customers
 from guestlapse.plans import features
 from guestlapse.session import run_dir

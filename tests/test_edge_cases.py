@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from guestlapse import schemas
-from guestlapse.plans import features, maintenance, retention
+from guestlapse.plans import features, retention
 
 AS_OF = dt.date(2024, 1, 31)
 D = dt.date.fromisoformat
