@@ -108,3 +108,42 @@ def test_newton_fit_matches_numpy(spark):
         b -= np.linalg.solve(h, g)
     got = np.array([model.intercept] + model.coefficients)
     assert np.allclose(got, b, rtol=1e-6, atol=1e-8)
+
+
+def test_model_roundtrip_scores_equal(spark):
+    from guestlapse.session import run_dir
+
+    df, _ = _random_rows(spark, n=120, churn_every=3)
+    model = training.fit_logistic(df)
+    path = f"{run_dir(spark, 'test_model_roundtrip')}/model"
+    model.save(spark, path)
+    loaded = training.ChurnModel.load(spark, path)
+    before = {r.customer_id: r.churn_probability for r in training.score(model, df, ["customer_id"]).collect()}
+    after = training.score(loaded, df, ["customer_id"]).collect()
+    assert all(before[r.customer_id] == r.churn_probability for r in after)
+    assert all(r.predicted_churn == int(r.churn_probability > 0.5) for r in after)
+
+
+def test_csv_roundtrip_keeps_text_nulls_and_doubles(spark):
+    from pyspark.sql import types as T
+
+    from guestlapse.session import run_dir
+    from guestlapse.sources.csv_io import read_csv, write_csv
+
+    schema = T.StructType(
+        [T.StructField("k", T.LongType()), T.StructField("t", T.StringType()), T.StructField("x", T.DoubleType())]
+    )
+    # Made-up values: text with commas, quotes, line breaks and empty text; awkward doubles and nulls.
+    rows = [
+        (1, 'a, "quoted" value', 0.1 + 0.2),
+        (2, "", 1e-300),
+        (3, None, None),
+        (4, "line\nbreak", -123456789.123456789),
+        (5, "plain", 5000.01),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    path = f"{run_dir(spark, 'test_csv')}/data"
+    write_csv(df, path)
+    write_csv(df, path)  # writing again replaces, never appends
+    back = sorted(read_csv(spark, path, schema).collect())
+    assert back == sorted(df.collect())
