@@ -29,6 +29,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshot: dict[str, tuple[int, int]] | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -42,6 +43,7 @@ class Store:
             return 0
         return log.select(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
+
     def _path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
 
@@ -49,8 +51,11 @@ class Store:
         """(data version, rows) of every table and partition at the latest commit.
 
         The log holds a few rows per table and partition and update, so it is
-        small enough to read on the driver.
+        small enough to read on the driver.  The result is kept until this
+        store object commits; one writer updates a store at a time.
         """
+        if self._snapshot is not None:
+            return self._snapshot
         log = self._log()
         if log is None:
             return {}
@@ -60,7 +65,8 @@ class Store:
             .agg(F.max_by(F.struct("data_version", "remaining_rows"), "version").alias("v"))
             .collect()
         )
-        return {r["table_name"]: (r["v"]["data_version"], r["v"]["remaining_rows"]) for r in rows}
+        self._snapshot = {r["table_name"]: (r["v"]["data_version"], r["v"]["remaining_rows"]) for r in rows}
+        return self._snapshot
 
     def locations(self) -> dict[str, int]:
         return {name: dv for name, (dv, _) in self._latest().items() if dv != DROPPED}
@@ -151,6 +157,7 @@ class Store:
             for part, n in parts.items():
                 rows.append((version, label, f"{table}@{part}", version if n is not None else DROPPED, 0, 0, n))
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._snapshot = None
 
     def report(self, label: str) -> DataFrame:
         log = self._log()
