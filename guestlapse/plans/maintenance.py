@@ -51,7 +51,7 @@ def historical_load(spark: SparkSession, tables_dir: str, store: Store) -> DataF
     """
     for name in STORE_TABLES:
         check_schema(spark, tables_dir, name)  # reject before anything is written
-    version = store.version() + 1
+    version = store.begin_update()
     report, parts = [], {}
     n = store.stage("customers", read_table(spark, tables_dir, "customers"), version)
     report.append(("customers", 0, n, n))
@@ -115,7 +115,7 @@ def retention_cleanup(spark: SparkSession, store: Store, as_of=config.DEFAULT_AS
     cutoff month and the log months of pruned customers are rewritten.
     """
     label = f"retention:{as_of}"
-    version = store.version() + 1
+    version = store.begin_update()
     plan = _Retained(store, as_of)
     prev = {t: store.rows(t) for t in STORE_TABLES}
     customers = store.read("customers")
@@ -185,7 +185,7 @@ def weekly_refresh(
     label = f"week:{week}"
     if store.applied(label) is not None:
         return store.report(label)
-    version = store.version() + 1
+    version = store.begin_update()
     plan = _Retained(store, as_of)
     prev_n = {t: store.rows(t) for t in (*STORE_TABLES, "quarantine")}
     prev_customers = store.read("customers")

@@ -13,6 +13,8 @@ only the partitions it touches and retention drops whole old partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = (
     "version int, label string, table_name string, data_version int, "
-    "deleted_rows bigint, added_rows bigint, remaining_rows bigint"
+    "deleted_rows bigint, added_rows bigint, remaining_rows bigint, data_path string"
 )
 DROPPED = -1  # data_version of a dropped partition
 
@@ -29,7 +31,10 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._snapshot: dict[str, tuple[int, int]] | None = None
+        self._snapshot: dict[str, tuple[int, int, str]] | None = None
+        # Each writer attempt stages into folders of its own: a restart never deletes
+        # what a stopped attempt left, and only committed paths are ever read.
+        self.attempt = uuid.uuid4().hex[:10]
 
     def _log(self) -> DataFrame | None:
         try:
@@ -44,8 +49,15 @@ class Store:
         return log.select(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
 
-    def _path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:06d}"
+    def begin_update(self) -> int:
+        """Start an update attempt: a fresh staging id, and the version number it will commit as."""
+        self.attempt = uuid.uuid4().hex[:10]
+        self._snapshot = None
+        return self.version() + 1
+
+    def staging_path(self, table: str, version: int) -> str:
+        """Staging folder of a table for this attempt at a pending version."""
+        return f"{self.root}/{table}/v{version:06d}-{self.attempt}"
 
     def _latest(self) -> dict[str, tuple[int, int]]:
         """(data version, rows) of every table and partition at the latest commit.
@@ -62,31 +74,34 @@ class Store:
         rows = (
             log.where(F.col("data_version").isNotNull())
             .groupBy("table_name")
-            .agg(F.max_by(F.struct("data_version", "remaining_rows"), "version").alias("v"))
+            .agg(F.max_by(F.struct("data_version", "remaining_rows", "data_path"), "version").alias("v"))
             .collect()
         )
-        self._snapshot = {r["table_name"]: (r["v"]["data_version"], r["v"]["remaining_rows"]) for r in rows}
+        self._snapshot = {
+            r["table_name"]: (r["v"]["data_version"], r["v"]["remaining_rows"], r["v"]["data_path"]) for r in rows
+        }
         return self._snapshot
 
-    def locations(self) -> dict[str, int]:
-        return {name: dv for name, (dv, _) in self._latest().items() if dv != DROPPED}
+    def locations(self) -> dict[str, str]:
+        """Committed data path of every live table and partition."""
+        return {name: path for name, (dv, _, path) in self._latest().items() if dv != DROPPED}
 
-    def partitions(self, table: str) -> dict[str, tuple[int, int]]:
-        """Live partitions of a partitioned table: 'column=value' -> (data version, rows)."""
+    def partitions(self, table: str) -> dict[str, tuple[str, int]]:
+        """Live partitions of a partitioned table: 'column=value' -> (data path, rows)."""
         prefix = f"{table}@"
-        return {n[len(prefix):]: v for n, v in self._latest().items() if n.startswith(prefix) and v[0] != DROPPED}
+        return {n[len(prefix):]: (v[2], v[1]) for n, v in self._latest().items() if n.startswith(prefix) and v[0] != DROPPED}
 
     def rows(self, table: str) -> int:
         parts = self.partitions(table)
         if parts:
             return sum(n or 0 for _, n in parts.values())
-        return self._latest().get(table, (0, 0))[1] or 0
+        return self._latest().get(table, (0, 0, None))[1] or 0
 
     def read(self, table: str, schema: T.StructType | None = None, only: set[str] | None = None) -> DataFrame:
         """A table as of the latest commit; for a partitioned table, optionally only some partitions."""
         parts = self.partitions(table)
         if parts or only is not None:
-            paths = [f"{self._path(table, dv)}/{p}" for p, (dv, _) in sorted(parts.items()) if only is None or p in only]
+            paths = [path for p, (path, _) in sorted(parts.items()) if only is None or p in only]
             if not paths:
                 if schema is None:
                     raise KeyError(f"store table {table} has no partitions in {self.root}")
@@ -97,7 +112,7 @@ class Store:
         if table not in where:
             raise KeyError(f"store table {table} does not exist in {self.root}")
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self._path(table, where[table]))
+        return reader.parquet(where[table])
 
     def has(self, table: str) -> bool:
         return table in self.locations() or bool(self.partitions(table))
@@ -111,15 +126,15 @@ class Store:
         return rows if not rows.isEmpty() else None
 
     def stage(self, table: str, df: DataFrame, version: int) -> int:
-        """Write one whole table of a pending version (overwriting a partial earlier attempt); return its rows."""
-        path = self._path(table, version)
-        df.write.mode("overwrite").parquet(path)
+        """Write one whole table of a pending version into this attempt's folder; return its rows."""
+        path = self.staging_path(table, version)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path).count()
 
     def stage_partitions(self, table: str, df: DataFrame, version: int, column: str) -> dict[str, int]:
         """Write the partitions present in ``df`` by ``column``; return 'column=value' -> rows."""
-        path = self._path(table, version)
-        df.write.mode("overwrite").partitionBy(column).parquet(path)
+        path = self.staging_path(table, version)
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
         try:
             written = self.spark.read.parquet(path)
         except AnalysisException:
@@ -137,25 +152,37 @@ class Store:
         report: list[tuple[str, int, int, int]],
         tables: set[str],
         partitions: dict[str, dict[str, int | None]] | None = None,
+        paths: dict[str, str] | None = None,
     ) -> None:
         """Make a staged version visible with one log append (atomic at the job commit).
 
         ``tables``: whole tables staged in this version.  ``partitions``: per
         partitioned table, the partitions staged here ('column=value' -> rows) or
-        dropped (-> None).  ``report`` rows carry per-table counts for readers of
-        the update's report; they do not move any table.
+        dropped (-> None).  ``paths``: other entries staged at explicit paths.
+        ``report`` rows carry per-table counts for readers of the update's
+        report; they do not move any table.
         """
         where = self._latest()
         rows = []
         for name, deleted, added, remaining in report:
-            dv = version if name in tables else (where.get(name, (None, None))[0] if name in where else None)
-            rows.append((version, label, name, dv if name in tables or name in where else None, deleted, added, remaining))
+            if name in tables:
+                rows.append((version, label, name, version, deleted, added, remaining, self.staging_path(name, version)))
+            elif name in where:
+                dv, _, path = where[name]
+                rows.append((version, label, name, dv, deleted, added, remaining, path))
+            else:
+                rows.append((version, label, name, None, deleted, added, remaining, None))
         reported = {r[0] for r in report}
         for name in sorted(set(tables) - reported):
-            rows.append((version, label, name, version, 0, 0, 0))
+            rows.append((version, label, name, version, 0, 0, 0, self.staging_path(name, version)))
+        for name, path in sorted((paths or {}).items()):
+            rows.append((version, label, name, version, 0, 0, 0, path))
         for table, parts in (partitions or {}).items():
             for part, n in parts.items():
-                rows.append((version, label, f"{table}@{part}", version if n is not None else DROPPED, 0, 0, n))
+                if n is None:
+                    rows.append((version, label, f"{table}@{part}", DROPPED, 0, 0, None, None))
+                else:
+                    rows.append((version, label, f"{table}@{part}", version, 0, 0, n, f"{self.staging_path(table, version)}/{part}"))
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._snapshot = None
 

@@ -32,7 +32,7 @@ class ChurnAlerts(BookingState):
             return
         super().merge(batch, batch_id)  # skips itself when this batch's bookings were already merged
         previous = {t: self.store.read(t) for t in ("alert_state", "alerts", "clock")} if self.store.has("alerts") else None
-        version = self.store.version() + 1
+        version = self.store.begin_update()
         spark = self.spark
         seen = batch.agg(F.max("updated_at").alias("t"))
         clock = seen if previous is None else previous["clock"].unionByName(seen)

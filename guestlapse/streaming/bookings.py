@@ -69,16 +69,16 @@ class BookingState:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("booking_id"), F.lit(self.buckets)).cast("int")
 
-    def _bucket_paths(self, where: dict[str, int], buckets=None) -> list[str]:
+    def _bucket_paths(self, where: dict[str, str], buckets=None) -> list[str]:
         out = []
-        for name, version in sorted(where.items()):
+        for name, path in sorted(where.items()):
             if name.startswith("current_b"):
                 b = int(name[len("current_b"):])
                 if buckets is None or b in buckets:
-                    out.append(f"{self.root}/current/v{version:06d}/_bucket={b}")
+                    out.append(path)
         return out
 
-    def _read_current(self, where: dict[str, int], buckets=None) -> DataFrame:
+    def _read_current(self, where: dict[str, str], buckets=None) -> DataFrame:
         paths = self._bucket_paths(where, buckets)
         if not paths:
             return self.spark.createDataFrame([], schemas.BOOKINGS)
@@ -94,7 +94,7 @@ class BookingState:
         if self.store.applied(label) is not None:
             return
         spark = self.spark
-        version = self.store.version() + 1
+        version = self.store.begin_update()
         where = self.store.locations()
         incoming = latest_per_key(batch.select(*schemas.BOOKING_COLUMNS), ["booking_id"], [F.col("updated_at").desc()])
         incoming = incoming.withColumn("_bucket", self._bucket())
@@ -104,8 +104,8 @@ class BookingState:
         keys = incoming.select("booking_id")
         before = old.join(keys, "booking_id", "left_semi")
         merged = latest_per_key(old.unionByName(incoming.drop("_bucket")), ["booking_id"], [F.col("updated_at").desc()])
-        path = f"{self.root}/current/v{version:06d}"
-        merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        path = self.store.staging_path("current", version)
+        merged.withColumn("_bucket", self._bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(path)
         written = spark.read.schema(schemas.BOOKINGS).parquet(*[f"{path}/_bucket={b}" for b in sorted(touched)])
         after = written.join(keys, "booking_id", "left_semi")
 
@@ -125,10 +125,10 @@ class BookingState:
         )
         self.store.stage("status_counts", new_counts, version)
         self.store.stage("customer_stats", self._updated_stats(where, before, after), version)
-        tables = {f"current_b{b:04d}" for b in touched} | {"status_counts", "customer_stats"}
-        self.store.commit(version, label, [], tables)
+        buckets = {f"current_b{b:04d}": f"{path}/_bucket={b}" for b in touched}
+        self.store.commit(version, label, [], {"status_counts", "customer_stats"}, paths=buckets)
 
-    def _updated_stats(self, where: dict[str, int], before: DataFrame, after: DataFrame) -> DataFrame:
+    def _updated_stats(self, where: dict[str, str], before: DataFrame, after: DataFrame) -> DataFrame:
         """Customer aggregates after replacing the ``before`` versions of the touched bookings by ``after``."""
         spark = self.spark
         stats = self.store.read("customer_stats") if self.store.has("customer_stats") else None
