@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from guestlapse.llm.staging import extended
 from guestlapse.llm.words import chunks, lower_ascii, text_bytes
 
 UNDETERMINED = "und"
@@ -124,8 +125,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             kept = [batch.column(f.name) for f in columns]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(names, pa.string()), pa.array(best, pa.float64())], [*[f.name for f in columns], "lang_pred", "score"])
 
-    schema = docs.drop("_letter").schema.add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(score, extended(docs.drop("_letter"), "lang_pred string, score double"))
 
 
 def predicted_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

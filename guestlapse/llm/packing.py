@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlapse.llm.staging import staged
+from guestlapse.llm.staging import extended, staged
 from guestlapse.llm.words import chunks, ranges
 from guestlapse.operators.ranking import with_position
 
@@ -165,7 +165,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 [*names, "sequence_id", "offset"],
             )
 
-    return ranked.select(*names, "_rank").mapInArrow(place, pieces.schema.add("sequence_id", "long").add("offset", "long"))
+    return ranked.select(*names, "_rank").mapInArrow(place, extended(pieces, "sequence_id long, offset long"))
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

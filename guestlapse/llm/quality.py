@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlapse.llm.staging import staged
+from guestlapse.llm.staging import extended, staged
 from guestlapse.llm.words import SpanHash, chunks, text_bytes, word_spans
 
 # Byte classes counted per text, as shares of its bytes.
@@ -84,10 +84,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             values = _statistics(*text_bytes(batch.column("text"))).astype(np.float64)
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], *[pa.array(v) for v in values.T]], [*others, *STATISTICS])
 
-    schema = docs.select(*others).schema
-    for name in STATISTICS:
-        schema = schema.add(name, "double")
-    return docs.mapInArrow(measure, schema)
+    return docs.mapInArrow(measure, extended(docs.select(*others), ", ".join(f"{name} double" for name in STATISTICS)))
 
 
 def tree_rules(forest) -> list[Rule]:

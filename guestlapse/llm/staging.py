@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from guestlapse.session import run_dir
 
 
+def extended(df: DataFrame, added: str) -> StructType:
+    """The schema of ``df`` followed by the columns of a schema string."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 

@@ -43,12 +43,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class SpanHash:
-    """Hashes of spans of one byte array."""
+    """Hashes of spans of one array of bytes or of 64-bit numbers."""
 
     def __init__(self, data: np.ndarray):
+        values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
         self.up, self.down = _power_tables(max(int(len(data)).bit_length(), 10))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * self.up[: len(data)], out=self.sums[1:])
+        np.cumsum(values * self.up[: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.down[starts]
