@@ -15,8 +15,9 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
 
 
 def uuid_from(*parts: Column | str) -> Column:
-    """A UUID-shaped id (8-4-4-4-12 lower-case hex) from the MD5 of the given parts."""
-    h = F.md5(F.concat_ws("\u0001", *[F.coalesce(F.col(p) if isinstance(p, str) else p, F.lit("\u0000")).cast("string") for p in parts]))
+    """A UUID-shaped id (8-4-4-4-12 lower-case hex) from the MD5 of the given parts; null differs from any text."""
+    texts = [(F.col(p) if isinstance(p, str) else p).cast("string") for p in parts]
+    h = F.md5(F.concat_ws("\u0001", *[F.coalesce(t, F.lit("\u0000")) for t in texts]))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),
