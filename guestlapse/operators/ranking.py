@@ -103,63 +103,40 @@ def with_running_totals(
     return out.drop("_range", *[f"_local_{v}" for v in values], *[f"_before_{v}" for v in values])
 
 
-# Largest group of values whose exact percentiles are merged in one task's buffer.
-SINGLE_BUFFER_LIMIT = 1_000_000
-
-
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    fractions: Sequence[float],
-    groups: Sequence[str] = (),
-    partitions: int | None = None,
-    single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
+    df: DataFrame, value: str, fractions: Sequence[float], groups: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
     """Linearly interpolated quantiles: the q quantile lies at 0-based position q * (n - 1).
 
     One row per group (one row overall without groups, with n = 0 and null
     quantiles when there are no values): the groups, n, then q_<i> per fraction.
 
-    The size of the largest group is checked first.  Up to ``single_buffer_limit``
-    values, Spark's exact ``percentile`` aggregate merges each group's value
-    counts in one buffer; beyond it, the order statistics next to each position
-    are picked out of a distributed rank, so no task ever holds all values.
-    ``groups`` must have few values.
+    Equal values are counted before anything is sorted, so heavy ties are one row.
+    Running totals over the distinct values then say which value stands at a
+    position: the smallest one whose total reaches it.  ``groups`` must have few values.
     """
     groups = list(groups)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= single_buffer_limit:
-        exact = vals.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("n"), *[F.percentile("_v", float(q)).alias(f"q_{i}") for i, q in enumerate(fractions)]
-        )
-        return exact.select(*groups, F.col("n").cast("long").alias("n"), *[f"q_{i}" for i in range(len(fractions))])
-    ranked = with_position(vals, [F.col("_v").asc()], groups=groups, name="_pos", partitions=partitions)
-    n = sizes
-    wanted = []
-    for i, q in enumerate(fractions):
-        exact = (F.col("n") - 1) * F.lit(float(q))
-        wanted.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                (F.floor(exact) + 1).cast("long").alias("lo"),
-                (F.ceil(exact) + 1).cast("long").alias("hi"),
-                (exact - F.floor(exact)).alias("frac"),
-            )
-        )
-    targets = n.select(*groups, "n", F.explode(F.array(*wanted)).alias("t")).select(*groups, "n", "t.*")
-    # targets holds groups x fractions rows, so it is broadcast.
-    lo = ranked.join(F.broadcast(targets.withColumnRenamed("lo", "_pos").drop("hi")), [*groups, "_pos"]).select(
-        *groups, "i", "n", "frac", F.col("_v").alias("v_lo")
-    )
-    hi = ranked.join(F.broadcast(targets.select(*groups, "i", F.col("hi").alias("_pos"))), [*groups, "_pos"]).select(
-        *groups, "i", F.col("_v").alias("v_hi")
-    )
-    per_q = lo.join(hi, [*groups, "i"]).select(
-        *groups, "i", "n", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("v")
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    running = with_running_totals(counts, [F.col("_v").asc()], ["_rows"], groups=groups, partitions=partitions)
+    sizes = F.broadcast(running.groupBy(*groups).agg(F.sum("_rows").alias("_n")))
+    running = running.join(sizes, groups) if groups else running.crossJoin(sizes)
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("cum__rows") > position, F.col("_v")))
+
+    places = [(F.col("_n") - 1) * F.lit(float(q)) for q in fractions]
+    found = running.groupBy(*groups).agg(
+        F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("n"),
+        *[at(F.floor(p)).alias(f"_low_{i}") for i, p in enumerate(places)],
+        *[at(F.ceil(p)).alias(f"_high_{i}") for i, p in enumerate(places)],
     )
-    return per_q.groupBy(*groups).agg(
-        F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n"),
-        *[F.max(F.when(F.col("i") == i, F.col("v"))).alias(f"q_{i}") for i in range(len(fractions))],
+    parts = [(F.col("n") - 1) * F.lit(float(q)) for q in fractions]
+    return found.select(
+        *groups,
+        "n",
+        *[
+            (F.col(f"_low_{i}") + (F.col(f"_high_{i}") - F.col(f"_low_{i}")) * (p - F.floor(p))).alias(f"q_{i}")
+            for i, p in enumerate(parts)
+        ],
     )

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from guestlapse import schemas
 from guestlapse.functions.hashing import uuid_from
-from guestlapse.operators.ranking import with_position
+from guestlapse.operators.ranking import checkpoint, with_position
 from guestlapse.operators.versions import current_bookings, latest_per_key
+from guestlapse.session import run_dir
+from guestlapse.sources.store import Store
 from guestlapse.sources.tables import read_table
 
 BATCH_BODY = [c for c in schemas.BOOKING_COLUMNS if c not in ("booking_id", "customer_id", "updated_at")]
@@ -32,14 +34,10 @@ def assign_customer_keys(customers: DataFrame, customer_batch: DataFrame) -> Dat
     return ranked.select("signup_ref", (top + F.col("_rank")).alias("customer_id"), "join_date", "age", "job_category")
 
 
-def _row_fingerprint(df: DataFrame) -> Column:
-    return uuid_from(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-
-
 def assign_booking_ids(booking_batch: DataFrame) -> DataFrame:
     """Distinct batch rows; rows without booking_id get a UUID hashed from their content."""
     rows = booking_batch.dropDuplicates()
-    new_id = _row_fingerprint(rows)
+    new_id = uuid_from(*rows.columns)
     return rows.select(
         F.coalesce(F.col("booking_id"), new_id).alias("booking_id"),
         *[c for c in rows.columns if c != "booking_id"],
@@ -49,7 +47,8 @@ def assign_booking_ids(booking_batch: DataFrame) -> DataFrame:
 
 def resolve_batch_guests(customers: DataFrame, customer_batch: DataFrame, booking_batch: DataFrame) -> DataFrame:
     """Attach a customer id to every distinct batch booking, via the sign-up reference for new guests."""
-    known = customers.select("customer_id").distinct().withColumn("_stored", F.lit(True))
+    # Stored once, so that the join's sides are plain shuffles whose hot guest Spark can split.
+    known = checkpoint(customers.select("customer_id").distinct()).withColumn("_stored", F.lit(True))
     keys = assign_customer_keys(customers, customer_batch).select("signup_ref", F.col("customer_id").alias("_new_id"))
     rows = booking_batch.dropDuplicates().join(known, "customer_id", "left").join(keys, "signup_ref", "left")
     cid, ref = F.col("customer_id"), F.col("signup_ref")
@@ -88,6 +87,14 @@ def booking_upsert(bookings: DataFrame, booking_batch: DataFrame) -> DataFrame:
     return latest_per_key(candidates, ["booking_id"], newest_first())
 
 
+def replace_bookings(store: Store, bookings: DataFrame, label: str) -> DataFrame:
+    """Commit ``bookings`` as the store's table; readers see the old one until then."""
+    version, before = store.begin_update(), store.rows("bookings")
+    rows = store.stage("bookings", bookings, version)
+    store.commit(version, label, [("bookings", before, rows, rows)], {"bookings"})
+    return store.read("bookings")
+
+
 def resent_booking_changes(bookings: DataFrame, booking_batch: DataFrame) -> DataFrame:
     """What each re-sent batch booking changes against the stored current version."""
     stored = current_bookings(bookings)
@@ -126,12 +133,10 @@ def resolve_batch_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def booking_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from guestlapse.session import run_dir
-
-    merged = booking_upsert(read_table(spark, tables_dir, "bookings"), read_table(spark, tables_dir, "booking_batch"))
-    path = f"{run_dir(spark, 'booking_upsert')}/bookings"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Load the bookings into a store, merge the batch and put the merged table in their place."""
+    store = Store(spark, f"{run_dir(spark, 'booking_upsert')}/store")
+    replace_bookings(store, read_table(spark, tables_dir, "bookings"), "load:bookings")
+    return replace_bookings(store, booking_upsert(store.read("bookings"), read_table(spark, tables_dir, "booking_batch")), "upsert")
 
 
 def resent_booking_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,14 +39,16 @@ def segment_threshold(segment: Column) -> Column:
     return expr.cast("int")
 
 
+AMOUNT = "decimal(28,10)"
+
+
 def customer_booking_stats(bookings_current: DataFrame) -> DataFrame:
     """One row per customer_id of the bookings: every per-customer aggregate the features and labels need."""
     status = F.col("status")
     done = status == config.COMPLETED
     nights = F.datediff("check_out_date", "check_in_date")
     spent = F.when(done, F.col("amount_spent"))
-    # Spend is summed in whole cents so the total does not depend on summation order.
-    cents = F.round(spent * 100).cast("long")
+    # Decimals keep the amounts as stored, and their total does not depend on summation order.
     return bookings_current.groupBy("customer_id").agg(
         F.max("check_in_date").alias("last_check_in"),
         F.max(F.when(done, F.col("check_in_date"))).alias("last_completed_check_in"),
@@ -54,7 +56,7 @@ def customer_booking_stats(bookings_current: DataFrame) -> DataFrame:
         F.count_if(done).alias("completed"),
         F.count_if(status == config.CANCELLED).alias("cancelled"),
         F.count_if(status == config.NO_SHOW).alias("no_show"),
-        F.sum(cents).alias("spent_cents"),
+        F.sum(spent.cast(AMOUNT)).cast(AMOUNT).alias("spent_total"),
         F.count(spent).alias("spent_rows"),
         F.max(spent).alias("spent_max"),
         F.sum(F.when(done, nights)).alias("nights"),
@@ -73,7 +75,7 @@ def with_rfm_columns(joined: DataFrame, as_of) -> DataFrame:
     completed = F.coalesce(F.col("completed"), F.lit(0)).cast("long")
     cancelled = F.coalesce(F.col("cancelled"), F.lit(0)).cast("long")
     no_show = F.coalesce(F.col("no_show"), F.lit(0)).cast("long")
-    total_spent = F.coalesce(F.col("spent_cents") / F.lit(100.0), F.lit(0.0))
+    total_spent = F.coalesce(F.col("spent_total").cast("double"), F.lit(0.0))
     total_nights = F.coalesce(F.col("nights"), F.lit(0)).cast("long")
     eps = F.lit(config.RATE_EPSILON)
     return joined.select(
@@ -88,7 +90,7 @@ def with_rfm_columns(joined: DataFrame, as_of) -> DataFrame:
         cancelled.alias("frequency_cancelled_bookings"),
         no_show.alias("frequency_noshow_bookings"),
         total_spent.alias("monetary_total_spent"),
-        ratio_or_zero(F.col("spent_cents") / F.lit(100.0), F.col("spent_rows")).alias("monetary_avg_per_booking"),
+        ratio_or_zero(F.col("spent_total"), F.col("spent_rows")).alias("monetary_avg_per_booking"),
         F.coalesce(F.col("spent_max"), F.lit(0.0)).alias("monetary_max_booking"),
         total_nights.alias("total_nights_stayed"),
         ratio_or_zero(F.col("nights"), F.col("completed")).alias("avg_nights_per_stay"),

@@ -16,7 +16,7 @@ from guestlapse.operators.ranking import checkpoint
 from guestlapse.operators.versions import latest_per_key
 from guestlapse.plans import batch, retention
 from guestlapse.session import run_dir
-from guestlapse.sources.store import Store
+from guestlapse.sources.store import LOAD, Store
 from guestlapse.sources.tables import check_schema, read_table
 
 STORE_TABLES = ("customers", "bookings", "support_logs")
@@ -64,7 +64,7 @@ def historical_load(spark: SparkSession, tables_dir: str, store: Store) -> DataF
         report.append((name, 0, total, total))
     store.stage("quarantine", spark.createDataFrame([], QUARANTINE_SCHEMA), version)
     report.append(("quarantine", 0, 0, 0))
-    store.commit(version, f"load:{version}", report, {"customers", "quarantine"}, parts)
+    store.commit(version, f"{LOAD}{version}", report, {"customers", "quarantine"}, parts)
     return spark.createDataFrame([(n, r) for n, _, _, r in report[:3]], "table_name string, row_count bigint")
 
 
@@ -120,7 +120,7 @@ def retention_cleanup(spark: SparkSession, store: Store, as_of=config.DEFAULT_AS
     prev = {t: store.rows(t) for t in STORE_TABLES}
     customers = store.read("customers")
     kept_b = plan.kept("bookings")
-    pruned = checkpoint(customers.select("customer_id").distinct().join(kept_b.select("customer_id"), "customer_id", "left_anti"))
+    pruned = checkpoint(customers.select("customer_id").distinct().join(kept_b.select("customer_id").distinct(), "customer_id", "left_anti"))
     kept_c = customers.join(pruned, "customer_id", "left_anti")
     kept_s = plan.kept("support_logs")
     parts = {}
@@ -161,7 +161,7 @@ def _guest_resolution(customers_after: DataFrame, new_keys: DataFrame, booking_b
     """Distinct batch rows with ids assigned, the resolved guest id and whether that guest exists."""
     rows = batch.assign_booking_ids(booking_batch).drop("id_assigned")
     keys = new_keys.select("signup_ref", F.col("customer_id").alias("_signup_id"))
-    known = customers_after.select(F.col("customer_id").alias("_guest")).distinct().withColumn("_exists", F.lit(True))
+    known = checkpoint(customers_after.select(F.col("customer_id").alias("_guest")).distinct()).withColumn("_exists", F.lit(True))
     resolved = rows.join(keys, "signup_ref", "left").withColumn("_guest", F.coalesce(F.col("customer_id"), F.col("_signup_id")))
     return resolved.join(known, "_guest", "left")
 
@@ -191,7 +191,7 @@ def weekly_refresh(
     prev_customers = store.read("customers")
     kept_b = plan.kept("bookings")
     # The pruned ids and the resolved batch rows feed several tables: materialise each once.
-    pruned = checkpoint(prev_customers.select("customer_id").distinct().join(kept_b.select("customer_id"), "customer_id", "left_anti"))
+    pruned = checkpoint(prev_customers.select("customer_id").distinct().join(kept_b.select("customer_id").distinct(), "customer_id", "left_anti"))
     kept_c = prev_customers.join(pruned, "customer_id", "left_anti")
     kept_s = plan.kept("support_logs")
     new_keys = batch.assign_customer_keys(prev_customers, customer_batch)

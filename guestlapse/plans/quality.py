@@ -22,6 +22,7 @@ from guestlapse.functions.values import (
     not_in,
     outside,
 )
+from guestlapse.operators.ranking import checkpoint
 from guestlapse.operators.versions import current_bookings
 from guestlapse.session import run_dir
 from guestlapse.sources.tables import read_table, table_path
@@ -125,11 +126,12 @@ def dq_duplicate_keys(bookings: DataFrame, customers: DataFrame) -> DataFrame:
         if key not in df.columns:
             continue
         whole = F.struct(*[F.col(c) for c in df.columns])
-        agg = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("occurrences"), F.count_distinct(whole).alias("distinct_rows")
-        )
+        # Few keys repeat: find them first, and compare whole rows of those only.
+        repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
+        rows = df.join(checkpoint(repeated), F.col(key).eqNullSafe(F.col("_key")))
+        agg = rows.groupBy(key, "occurrences").agg(F.count_distinct(whole).alias("distinct_rows"))
         parts.append(
-            agg.where(F.col("occurrences") > 1).select(
+            agg.select(
                 F.lit(table).alias("table_name"),
                 F.col(key).cast("string").alias("key_value"),
                 "occurrences",
@@ -214,7 +216,8 @@ def _key_repeat_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def _known(ids: DataFrame) -> DataFrame:
-    return ids.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    """Stored ids, written once so that Spark can split a hot guest of the joined bookings."""
+    return checkpoint(ids.select("customer_id").distinct()).withColumn("_known", F.lit(True))
 
 
 def _length_over(col: str, limit: int) -> Column:
@@ -301,7 +304,7 @@ def dq_batch_audit(customer_batch: DataFrame, booking_batch: DataFrame, customer
     cust_rows = _rule_rows("customer_batch", cb, ["age", "job_category"]).unionByName(
         _rule_rows("customer_batch", repeated, ["repeated_ref"])
     )
-    refs = customer_batch.select("signup_ref").distinct().withColumn("_ref_known", F.lit(True))
+    refs = checkpoint(customer_batch.select("signup_ref").distinct()).withColumn("_ref_known", F.lit(True))
     bb = booking_batch.join(_known(customers), "customer_id", "left").join(refs, "signup_ref", "left")
     cid, ref = F.col("customer_id"), F.col("signup_ref")
     checks = [

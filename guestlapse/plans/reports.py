@@ -54,13 +54,13 @@ def segment_channel_mix(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     per_cust = cur.groupBy("customer_id", "booking_channel").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(done).alias("completed"),
-        F.sum(F.round(F.when(done, F.col("amount_spent")) * 100).cast("long")).alias("cents"),
+        F.sum(F.when(done, F.col("amount_spent")).cast(features.AMOUNT)).alias("spent"),
     )
     joined = per_cust.join(cust, "customer_id")
     agg = joined.groupBy("job_category", "booking_channel").agg(
         F.sum("bookings").alias("bookings"),
         F.sum("completed").alias("completed"),
-        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("spent").cast("double"), F.lit(0.0)).alias("revenue"),
     )
     seg_total = F.sum("bookings").over(Window.partitionBy("job_category"))
     return agg.withColumn("share", F.col("bookings") / seg_total).select(
@@ -84,7 +84,7 @@ def monthly_booking_activity(bookings: DataFrame) -> DataFrame:
         F.count_if(done).alias("completed"),
         F.count_if(status == config.CANCELLED).alias("cancelled"),
         F.count_if(status == config.NO_SHOW).alias("no_show"),
-        F.coalesce(F.sum(F.round(F.when(done, F.col("amount_spent")) * 100).cast("long")) / F.lit(100.0), F.lit(0.0)).alias(
+        F.coalesce(F.sum(F.when(done, F.col("amount_spent")).cast(features.AMOUNT)).cast("double"), F.lit(0.0)).alias(
             "revenue"
         ),
         F.count_distinct(F.when(done, F.col("customer_id"))).alias("active_customers"),

@@ -35,7 +35,7 @@ def retention_window(bookings: DataFrame, support_logs: DataFrame, as_of=config.
 
 def pruned_customer_ids(customers: DataFrame, bookings: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Distinct customer ids with no booking left after retention (anti-join, no id list on the driver)."""
-    remaining = kept_bookings(bookings, as_of).select("customer_id")
+    remaining = kept_bookings(bookings, as_of).select("customer_id").distinct()
     return customers.select("customer_id").distinct().join(remaining, "customer_id", "left_anti")
 
 
@@ -59,18 +59,6 @@ def apply_retention(
     return kept_c, kept_b, kept_s
 
 
-def retention_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for name in ("customers", "bookings", "support_logs"):
-        b = before[name].select(F.count(F.lit(1))).scalar()
-        a = after[name].select(F.count(F.lit(1))).scalar()
-        parts.append(before[name].sparkSession.range(1).select(F.lit(name).alias("table_name"), (b - a).alias("deleted_rows"), a.alias("remaining_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # --- jobs -------------------------------------------------------------------------------------
 
 

@@ -25,6 +25,12 @@ LOG_SCHEMA = (
     "deleted_rows bigint, added_rows bigint, remaining_rows bigint, data_path string"
 )
 DROPPED = -1  # data_version of a dropped partition
+FILES_PER_PARTITION = 4
+LOAD = "load:"  # labels of updates that replace all contents start with this
+
+
+def _absent(error: AnalysisException, *conditions: str) -> bool:
+    return error.getCondition() in conditions
 
 
 class Store:
@@ -39,8 +45,10 @@ class Store:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if _absent(error, "PATH_NOT_FOUND"):
+                return None
+            raise
 
     def version(self) -> int:
         log = self._log()
@@ -48,7 +56,6 @@ class Store:
             return 0
         return log.select(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
-
     def begin_update(self) -> int:
         """Start an update attempt: a fresh staging id, and the version number it will commit as."""
         self.attempt = uuid.uuid4().hex[:10]
@@ -118,11 +125,12 @@ class Store:
         return table in self.locations() or bool(self.partitions(table))
 
     def applied(self, label: str) -> DataFrame | None:
-        """The report rows of an already committed update with this label, if any."""
+        """The log rows of an update with this label committed since the latest load, if any."""
         log = self._log()
         if log is None:
             return None
-        rows = log.where(F.col("label") == label)
+        loaded = log.where(F.col("label").startswith(LOAD)).select(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        rows = log.where((F.col("label") == label) & (F.col("version") >= loaded))
         return rows if not rows.isEmpty() else None
 
     def stage(self, table: str, df: DataFrame, version: int) -> int:
@@ -134,11 +142,15 @@ class Store:
     def stage_partitions(self, table: str, df: DataFrame, version: int, column: str) -> dict[str, int]:
         """Write the partitions present in ``df`` by ``column``; return 'column=value' -> rows."""
         path = self.staging_path(table, version)
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        # A partition's rows meet in a few tasks, so each writes few files instead of one per partition.
+        spread = F.pmod(F.xxhash64(df.columns[0]), F.lit(FILES_PER_PARTITION))
+        df.repartition(F.col(column), spread).write.mode("errorifexists").partitionBy(column).parquet(path)
         try:
             written = self.spark.read.parquet(path)
-        except AnalysisException:
-            return {}
+        except AnalysisException as error:
+            if _absent(error, "UNABLE_TO_INFER_SCHEMA"):  # nothing was written
+                return {}
+            raise
         if column not in written.columns:
             return {}
         # One row per partition written.
@@ -187,7 +199,6 @@ class Store:
         self._snapshot = None
 
     def report(self, label: str) -> DataFrame:
-        log = self._log()
-        return log.where((F.col("label") == label) & ~F.col("table_name").contains("@")).select(
+        return self.applied(label).where(~F.col("table_name").contains("@")).select(
             "table_name", "deleted_rows", "added_rows", "remaining_rows"
         )

@@ -132,7 +132,7 @@ class BookingState:
         """Customer aggregates after replacing the ``before`` versions of the touched bookings by ``after``."""
         spark = self.spark
         stats = self.store.read("customer_stats") if self.store.has("customer_stats") else None
-        additive = ["booking_rows", "completed", "cancelled", "no_show", "spent_cents", "spent_rows", "nights"]
+        additive = ["booking_rows", "completed", "cancelled", "no_show", "spent_total", "spent_rows", "nights"]
         maxima = ["last_check_in", "last_completed_check_in", "spent_max"]
 
         def contrib(df: DataFrame, sign: int) -> DataFrame:
@@ -176,7 +176,7 @@ class BookingState:
         # Customers left without any current booking have no row.
         return out.where(F.col("booking_rows") > 0).select(
             "customer_id", "last_check_in", "last_completed_check_in", "booking_rows", "completed", "cancelled",
-            "no_show", "spent_cents", "spent_rows", "spent_max", "nights",
+            "no_show", "spent_total", "spent_rows", "spent_max", "nights",
         )
 
     def run(self, stream: DataFrame, checkpoint: str):

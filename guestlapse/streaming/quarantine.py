@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlapse.functions.values import failed_rules
+from guestlapse.operators.ranking import checkpoint
 from guestlapse.plans.quality import booking_checks
 from guestlapse.session import run_dir
 from guestlapse.sources.tables import read_table
@@ -22,8 +23,8 @@ KEY_COLUMNS = ["booking_id", "customer_id", "signup_ref", "received_at"]
 
 def validate(stream: DataFrame, customers: DataFrame, customer_batch: DataFrame) -> DataFrame:
     """Every distinct batch row with its failed rules (``reasons``) and ``is_valid``."""
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    refs = customer_batch.select("signup_ref").distinct().withColumn("_ref", F.lit(True))
+    known = checkpoint(customers.select("customer_id").distinct()).withColumn("_known", F.lit(True))
+    refs = checkpoint(customer_batch.select("signup_ref").distinct()).withColumn("_ref", F.lit(True))
     rows = stream.dropDuplicates().join(known, "customer_id", "left").join(refs, "signup_ref", "left")
     cid = F.col("customer_id")
     no_guest = (cid.isNull() & F.col("_ref").isNull()) | (cid.isNotNull() & F.col("_known").isNull())

@@ -74,20 +74,22 @@ def test_positions_are_a_permutation_on_a_real_table(spark, sf001):
     assert stats.n == stats.d == stats.m == b.count()
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_exact_quantiles_both_paths(spark, limit):
+@pytest.mark.parametrize("decimals", [2, -2])
+def test_exact_quantiles(spark, decimals):
     import numpy as np
 
     from guestlapse.operators.ranking import exact_quantiles
 
     rng = np.random.default_rng(5)
-    vals = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 997), rng.normal(100, 30, 997).round(2))]
+    vals = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 997), rng.normal(100, 30, 997).round(decimals))]
     df = spark.createDataFrame(vals + [(1, None)], "g int, v double")
-    got = {r.g: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], groups=["g"], single_buffer_limit=limit).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], groups=["g"]).collect()}
     for g in range(3):
         xs = np.array(sorted(v for gg, v in vals if gg == g))
         assert got[g].n == len(xs)
         for i, q in enumerate((0.25, 0.5, 0.75)):
             assert got[g][f"q_{i}"] == pytest.approx(np.quantile(xs, q), rel=1e-12)
-    empty = exact_quantiles(df.where("v > 1e9"), "v", [0.5], single_buffer_limit=limit).first()
+    empty = exact_quantiles(df.where("v > 1e9"), "v", [0.5]).first()
     assert empty.n == 0 and empty.q_0 is None
+    one = exact_quantiles(spark.createDataFrame([(7.5,)] * 9, "v double"), "v", [0.25, 1.0]).first()
+    assert tuple(one) == (9, 7.5, 7.5)

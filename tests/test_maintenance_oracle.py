@@ -67,3 +67,33 @@ def test_historical_load_rejects_mistyped_file(spark, tmp_path):
     with pytest.raises(ValueError):
         maintenance.historical_load(spark, str(tmp_path), store)
     assert store.version() == 0
+
+
+def test_booking_ids_differ_by_microsecond_and_null(spark):
+    import datetime as dt
+
+    from guestlapse import schemas
+
+    columns = schemas.TABLES["booking_batch"]
+    base = {f.name: None for f in columns} | {"customer_id": 1, "status": "Checked-Out", "received_at": dt.datetime(2025, 1, 1, 0, 0, 0, 1)}
+    rows = [base, base | {"received_at": dt.datetime(2025, 1, 1, 0, 0, 0, 2)}, base | {"status": None}, base | {"status": ""}, base]
+    df = spark.createDataFrame([tuple(r[f.name] for f in columns) for r in rows], columns)
+    ids = [r.booking_id for r in batch.assign_booking_ids(df).collect()]
+    assert len(ids) == len(set(ids)) == 4
+
+
+def test_week_applies_again_after_a_reload(spark, sf001):
+    from guestlapse.session import run_dir
+    from guestlapse.sources.store import Store
+
+    def contents(store):
+        tables = [store.read("customers"), maintenance._read(store, "bookings"), maintenance._read(store, "support_logs")]
+        return [sorted(map(str, t.collect())) for t in tables]
+
+    store = Store(spark, f"{run_dir(spark, 'test_reload')}/store")
+    seen = []
+    for _ in range(2):
+        maintenance.historical_load(spark, sf001, store)
+        maintenance.weekly_refresh(spark, store, *maintenance._batches(spark, sf001), "2024-12-30")
+        seen.append(contents(store))
+    assert seen[0] == seen[1]
