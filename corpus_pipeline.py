@@ -6,24 +6,47 @@ shared work folder before the next one starts, so a stopped run loses one stage
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlapse.llm import language, mixing, near_text, packing, suffix_dedup
-from guestlapse.llm.staging import staged
+from guestlapse.llm.staging import discard, recorded, staged
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_left_over: list[str] = []
+
+
+def stage(function: Stage) -> Stage:
+    """A stage starts when the one before is stored, so that one's intermediate tables can go."""
+
+    @wraps(function)
+    def start(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        discard(spark, _left_over)
+        with recorded() as made:
+            result = function(spark, docs, tables_dir)
+        _left_over.extend(made)
+        return result
+
+    return start
 
 
+@stage
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents without a language go."""
     found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word n-grams."""
     return near_text.distinct_documents(docs)
 
 
+@stage
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut all strings of 400 bytes that occur more than once out of the texts."""
     text = suffix_dedup.whole_text(F.col("kept"))
@@ -31,11 +54,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@stage
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share of the words."""
     return mixing.emit(mixing.mixture(docs)).select(*docs.columns)
 
 
+@stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the tokens of every document in sequences of 4096."""
     return packing.pack(staged(packing.token_pieces(docs, packing.tokenizer_path()), "pieces"))
@@ -53,6 +78,6 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a folder; returns where every piece of text was packed."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    for name, function in STAGES:
+        docs = staged(function(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

@@ -29,7 +29,8 @@ from guestlapse.llm.staging import staged
 from guestlapse.llm.words import SpanHash, chunks, mix, ranges, text_bytes
 
 INDEX_BITS = 9
-SHARD_EXCERPTS = 4096
+SHARD_EXCERPTS = 4096  # most excerpts of one seed that a shard takes
+INDEXED_EXCERPTS = 2048  # excerpts of further seeds are indexed together up to here
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,7 @@ def _matched(excerpts: DataFrame, windows: Windows) -> DataFrame:
     """Runs of repeated window starts, found by the index of each shard."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_blocks(batches, by=("seed",), at_least=SHARD_EXCERPTS):
+        for table, _ in whole_blocks(batches, by=("seed",), at_least=INDEXED_EXCERPTS):
             symbols, offsets = _unpacked(table, windows)
             row, owner, first, last = (table.column(c).to_numpy() for c in ("row", "owner", "first", "last"))
             hit = np.flatnonzero(windows.match(symbols, offsets, last - first + 1, owner, windows.length))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +17,28 @@ def extended(df: DataFrame, added: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
 
 
+_recorders: list[list[str]] = []
+
+
+@contextmanager
+def recorded() -> Iterator[list[str]]:
+    """Collect the folders of the tables that are staged inside the block."""
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders.remove(made)
+
+
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Delete recorded folders, once nothing that is still to be computed reads them."""
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    made.clear()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
@@ -22,6 +47,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     threshold, larger ones are shuffled with skewed partitions split at run time.
     """
     path = run_dir(df.sparkSession, name)
+    for made in _recorders:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
