@@ -261,3 +261,26 @@ def current_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_customers(read_table(spark, tables_dir, "customers"))
+
+
+def with_support_contacts(master: DataFrame, support_logs: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Add each customer's number of support contacts, those of the last 90 days, and days since the latest.
+
+    A contact is a distinct interaction up to ``as_of``, whatever its text.  Customers
+    without contacts have counts 0 and 9999 days.
+    """
+    today = F.lit(as_of).cast("date")
+    logs = support_logs.select("interaction_id", "customer_id", F.to_date("date").alias("day")).where(F.col("day") <= today)
+    contacts = logs.dropDuplicates(["interaction_id"]).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(F.datediff(today, "day") < 90).alias("recent"), F.max("day").alias("latest")
+    )
+    return master.join(contacts, "customer_id", "left").select(
+        *master.columns,
+        F.coalesce("all", F.lit(0)).cast("long").alias("support_contacts"),
+        F.coalesce("recent", F.lit(0)).cast("long").alias("support_contacts_90d"),
+        F.coalesce(F.datediff(today, "latest"), F.lit(9999)).alias("days_since_last_contact"),
+    )
+
+
+def customer_support_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_support_contacts(master_dataset_job(spark, tables_dir), read_table(spark, tables_dir, "support_logs"))

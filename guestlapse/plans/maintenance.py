@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from guestlapse import config, schemas
 from guestlapse.operators.ranking import checkpoint
 from guestlapse.operators.versions import latest_per_key
-from guestlapse.plans import batch, retention
+from guestlapse.plans import batch, quality, retention
 from guestlapse.session import run_dir
 from guestlapse.sources.store import LOAD, Store
 from guestlapse.sources.tables import check_schema, read_table
@@ -271,6 +271,15 @@ def weekly_refresh(
 QUARANTINE_SCHEMA_COLUMNS = [c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]
 
 
+def store_quality_audit(store: Store) -> DataFrame:
+    """The validation rules of the raw tables, applied to the store's tables as they stand."""
+    audit = quality.quality_audit(*[_read(store, t) for t in STORE_TABLES])
+    rows = store.spark.createDataFrame([(t, store.rows(t)) for t in STORE_TABLES], "table_name string, table_rows bigint")
+    return audit.join(F.broadcast(rows), "table_name").select(
+        "table_name", "rule_name", "rule_order", "table_rows", "failed_rows", "is_first_failure"
+    )
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -301,6 +310,14 @@ def weekly_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_refresh(spark, store, *_batches(spark, tables_dir), WEEK)
 
 
+def store_quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit the store after the week's merge, so that bad values of the batch show up."""
+    store = _fresh_store(spark, "store_quality_audit")
+    historical_load(spark, tables_dir, store)
+    weekly_refresh(spark, store, *_batches(spark, tables_dir), WEEK)
+    return store_quality_audit(store)
+
+
 def weekly_refresh_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the refresh after its bookings write, restart it, then run the finished week again."""
     store = _fresh_store(spark, "weekly_refresh_restart")

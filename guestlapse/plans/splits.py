@@ -143,6 +143,12 @@ def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_split(_master(spark, tables_dir))
 
 
+def stratified_split_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, share and churn rate of the stratified splits."""
+    split = stratified_split(_master(spark, tables_dir)).withColumn("recency_days", F.lit(None).cast("int"))
+    return split_profile(split).select("split", "rows", "share", "churn_rate")
+
+
 def split_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_profile(time_aware_split(_master(spark, tables_dir)))
 

@@ -2,11 +2,9 @@
 
 Category codes come from ``StringIndexer`` fitted on the training split
 (alphabetical, unseen values fail).  SMOTE finds each base row's exact nearest
-churned neighbours with a banded equi-join on one coordinate, widening the
-band only for rows whose fifth neighbour is not yet provably nearest, so no
-all-pairs join is ever formed.  The model is Spark ML's weighted, L2-penalised
-logistic regression with the penalty scaled to match C = 1 on unscaled
-features.
+churned neighbours within a radius taken from its neighbours along one sorted
+coordinate.  The model is a weighted, L2-penalised logistic regression (C = 1 on
+unscaled features), fitted by Newton's method on Spark aggregates.
 """
 
 from __future__ import annotations
