@@ -63,8 +63,11 @@ class LanguageModel:
 def training_sample(labelled: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows (doc_id, lang), dealt evenly over the languages in hashed order."""
     order = F.xxhash64(F.lit("language"), "doc_id")
+    # A language may hold most rows: shares of it are cut first, so that at most 64 * most of its rows meet.
+    share = F.row_number().over(Window.partitionBy("lang", F.pmod(order, F.lit(64))).orderBy(order, "doc_id"))
+    few = labelled.select("doc_id", "lang").withColumn("share", share).where(F.col("share") <= most)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    ranked = labelled.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= most)
+    ranked = few.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= most)
     return ranked.orderBy("turn", "lang").limit(most)
 
 
