@@ -40,7 +40,10 @@ def blocks(rows: DataFrame, buckets: DataFrame, key: str, order: str | None = No
 def whole_blocks(
     batches: Iterator[pa.RecordBatch], by: tuple[str, ...] = ("bucket", "lo", "hi"), at_least: int = 4096
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables of complete blocks, with the row after the last one of each row's block."""
+    """Tables of complete blocks, with the row after the last one of each row's block.
+
+    A table has fewer than twice ``at_least`` rows, or so many more as one block needs.
+    """
     held: list[pa.RecordBatch] = []
 
     def cut(last: bool) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -54,9 +57,10 @@ def whole_blocks(
             yield table.slice(0, done), np.repeat(edges[1:], np.diff(edges))
 
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= at_least:
-            yield from cut(False)
+        for start in range(0, len(batch), at_least):
+            held.append(batch.slice(start, at_least))
+            if sum(map(len, held)) >= at_least:
+                yield from cut(False)
     if sum(map(len, held)):
         yield from cut(True)
 

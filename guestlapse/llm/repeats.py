@@ -30,7 +30,7 @@ from guestlapse.llm.words import SpanHash, chunks, mix, ranges, text_bytes
 
 INDEX_BITS = 9
 SHARD_EXCERPTS = 4096  # most excerpts of one seed that a shard takes
-INDEXED_EXCERPTS = 2048  # excerpts of further seeds are indexed together up to here
+INDEXED_EXCERPTS = 1024  # excerpts of further seeds are indexed together up to here
 
 
 @dataclass(frozen=True)

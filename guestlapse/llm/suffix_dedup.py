@@ -36,22 +36,22 @@ def suffix_array(heads: np.ndarray, known: int, depth: int) -> np.ndarray:
     ``heads`` has a number per position that orders the next ``known`` symbols.
     """
     n = len(heads)
-    order = np.argsort(heads, kind="stable")
-    rank = np.zeros(n + 1, np.int64)
+    order = np.argsort(heads, kind="stable").astype(np.int32)
+    rank = np.zeros(n + 1, np.int32)
 
     def split(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Rank sorted ``places`` by the first place of their key; returns those not alone."""
         fresh = np.ones(len(places), bool)
         fresh[1:] = keys[1:] != keys[:-1]
-        group = np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))
+        group = np.maximum.accumulate(np.where(fresh, np.arange(len(places), dtype=np.int32), np.int32(0)))
         rank[order[places]] = places[group] + 1
         alone = fresh & np.append(fresh[1:], True)
         return places[~alone]
 
-    open_places = split(np.arange(n), heads[order])
+    open_places = split(np.arange(n, dtype=np.int32), heads[order])
     while len(open_places) and known < depth:
         at = order[open_places]
-        keys = (rank[at] << 32) | rank[np.minimum(at + known, n)]
+        keys = (rank[at].astype(np.int64) << 32) | rank[np.minimum(at + known, n)]
         turn = np.argsort(keys, kind="stable")
         order[open_places] = at[turn]
         open_places, known = split(open_places, keys[turn]), 2 * known
@@ -67,9 +67,9 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, offsets: np.ndarray,
     n = len(symbols)
     heads, padded = _heads(symbols), np.append(symbols, np.uint8(0))
     heads = np.append(heads, np.uint64(0))
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
-    shared, held = np.zeros(n, np.int64), np.zeros(len(offsets) - 1, np.int64)
+    shared, held = np.zeros(n, np.int32), np.zeros(len(offsets) - 1, np.int64)
     lengths = np.diff(offsets)
     by_length = np.argsort(-lengths, kind="stable")
     for step in range(int(lengths.max(initial=0))):
@@ -96,10 +96,10 @@ def repeated_starts(symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray
     starts proper count among suffixes with a common prefix.
     """
     order = suffix_array(_heads(symbols), 8, length)
-    group = np.cumsum(common_prefixes(symbols, order, offsets, length)[order] < length)
+    group = np.cumsum(common_prefixes(symbols, order, offsets, length)[order] < length, dtype=np.int32)
     wanted = np.zeros(len(symbols), bool)
     wanted[ranges(offsets[:-1], starts)] = True
-    number = np.bincount(group, wanted[order])
+    number = np.bincount(group[wanted[order]], minlength=len(symbols) + 1)
     repeated = np.zeros(len(symbols), bool)
     repeated[order] = number[group] > 1
     return repeated & wanted
