@@ -1,20 +1,19 @@
-"""Approximate variants for very large inputs: sketch quantiles, sketch distinct counts, LSH neighbours.
+"""Approximate variants for very large inputs: sketch quantiles, sketch distinct counts, near neighbours.
 
 ``percentile_approx`` keeps a mergeable Greenwald-Khanna summary per task, so
 quartiles of billions of customers never gather the values in one place; with
 accuracy 10,000 the rank error is at most n / 10,000.  ``approx_count_distinct``
-is a HyperLogLog++ sketch.  Approximate SMOTE takes neighbour candidates from
-random-projection LSH buckets instead of a coordinate band.
+is a HyperLogLog++ sketch.  Approximate SMOTE compares a guest only with the guests
+in the same cell.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlapse import config
+from guestlapse.operators.neighbours import nearest_rows
 from guestlapse.operators.versions import current_bookings
 from guestlapse.plans import features, reports, training
 from guestlapse.sources.tables import read_table
@@ -53,31 +52,9 @@ def approx_value_tier_edges(customers: DataFrame, bookings: DataFrame, as_of=con
     return agg.select("customers", *[F.col("e")[i].alias(f"edge_{i + 1}") for i in range(3)])
 
 
-def lsh_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NEIGHBOURS, tables: int = 4, seed: int = config.SEED) -> DataFrame:
-    """Approximate k nearest pool rows of each base: candidates share a bucket in at least one LSH table.
-
-    Bucket length is half the standard deviation of the widest feature, so a
-    bucket holds nearby rows rather than a fixed count; rows far from every
-    other row may get fewer than k neighbours.
-    """
-    # Pool rows are complete; the fill only keeps the vector cast safe wherever the optimizer places it.
-    filled = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
-    vec = pool.select("_id", "features", array_to_vector(filled).alias("v"))
-    spread = pool.select(F.stddev(F.col("features")[6])).first()[0] or 1.0
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=max(spread / 2.0, 1e-9), numHashTables=tables, seed=seed)
-    hashed = lsh.fit(vec).transform(vec).select("_id", "features", F.posexplode(F.col("h")).alias("t", "hv"))
-    keyed = hashed.select("_id", "features", "t", F.col("hv").cast("string").alias("bucket"))
-    base_keys = keyed.join(bases.select("_id"), "_id", "left_semi")
-    cands = (
-        base_keys.alias("a")
-        .join(keyed.alias("b"), ["t", "bucket"])
-        .where(F.col("a._id") != F.col("b._id"))
-        .select(F.col("a._id").alias("_id"), F.col("a.features").alias("features"), F.col("b._id").alias("n_id"), F.col("b.features").alias("n_features"))
-        .dropDuplicates(["_id", "n_id"])
-        .withColumn("_dist", training._distance(F.col("features"), F.col("n_features")))
-    )
-    w = Window.partitionBy("_id").orderBy("_dist", "n_id")
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("_id", F.col("rank").cast("int"), "n_id", "n_features")
+def cell_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NEIGHBOURS) -> DataFrame:
+    """Approximately the k nearest pool rows of each base: those in its own cell of similar rows."""
+    return nearest_rows(bases, pool, k, exact=False)
 
 
 # --- jobs ----------------------------------------------------------------------------------------
@@ -96,5 +73,4 @@ def approx_value_tier_edges_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_smote_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train = training._training_rows(spark, tables_dir)[0]
-    return training.smote_oversample(train, neighbours=lsh_neighbours)
+    return training.smote_oversample(training.training_rows(spark, tables_dir), neighbours=cell_neighbours)

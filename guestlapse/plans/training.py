@@ -2,8 +2,7 @@
 
 Category codes come from ``StringIndexer`` fitted on the training split
 (alphabetical, unseen values fail).  SMOTE finds each base row's exact nearest
-churned neighbours within a radius taken from its neighbours along one sorted
-coordinate.  The model is a weighted, L2-penalised logistic regression (C = 1 on
+churned neighbours in cells of similar guests.  The model is a weighted, L2-penalised logistic regression (C = 1 on
 unscaled features), fitted by Newton's method on Spark aggregates.
 """
 
@@ -13,11 +12,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlapse import config, schemas
 from guestlapse.functions.hashing import uniform
+from guestlapse.operators.neighbours import nearest_rows
 from guestlapse.operators.ranking import checkpoint, with_position
 from guestlapse.plans import evaluation, features, splits
 from guestlapse.session import run_dir, work_dir
@@ -77,64 +77,9 @@ def _truncate_integer_features(arr: Column) -> Column:
     )
 
 
-def _distance(a: Column, b: Column) -> Column:
-    sq = F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-    return F.sqrt(sq)
-
-
-def exact_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NEIGHBOURS, axis: int = 6) -> DataFrame:
-    """The k nearest pool rows (other than itself) of every base row, by Euclidean distance.
-
-    bases, pool: (_id, features); bases are pool rows.  Exact without an
-    all-pairs join:
-
-    1. Sort the pool along one coordinate (distributed ranking) and take each
-       base's 2k neighbours in that order; the k-th smallest full distance among
-       them bounds its true k-th neighbour distance from above (``_reach``).
-    2. Any true neighbour lies within ``_reach`` along that coordinate, so each
-       base is joined only to the pool rows of the coordinate buckets covering
-       [v - reach, v + reach], and the k nearest of those are exact.
-
-    Returns (_id, rank, n_id, n_features) with rank 1..k (fewer when the pool is smaller).
-    """
-    v = F.col("features")[axis]
-    ranked = with_position(pool.select("_id", "features", v.alias("_v")), [F.col("_v"), F.col("_id")], name="_pos")
-    near = (
-        ranked.join(bases.select("_id"), "_id", "left_semi")
-        .select("_id", "features", "_pos", F.explode(F.array(*[F.lit(o) for o in range(-k, k + 1) if o])).alias("_off"))
-        .withColumn("_pos", F.col("_pos") + F.col("_off"))
-        .join(ranked.select("_pos", F.col("features").alias("n_features")), "_pos")
-        .select("_id", _distance(F.col("features"), F.col("n_features")).alias("_dist"))
-    )
-    kth = F.element_at(F.array_sort(F.collect_list("_dist")), k)
-    # Rows with fewer than k sorted neighbours (tiny pools) search the whole coordinate range.
-    reach = near.groupBy("_id").agg(F.when(F.count(F.lit(1)) >= k, kth).alias("_reach"))
-    stats = ranked.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    spread = max((stats["hi"] or 0.0) - (stats["lo"] or 0.0), 1e-9)
-    width = spread * 16.0 / max(stats["n"], 1)
-    full = F.lit(spread)
-    base_rows = ranked.join(bases.select("_id"), "_id", "left_semi").join(reach, "_id", "left")
-    r = F.coalesce(F.col("_reach"), full)
-    lo_b = F.floor((F.col("_v") - r) / F.lit(width)).cast("long")
-    hi_b = F.floor((F.col("_v") + r) / F.lit(width)).cast("long")
-    probes = base_rows.select("_id", "features", "_v", r.alias("_r"), F.explode(F.sequence(lo_b, hi_b)).alias("_bucket"))
-    pool_b = ranked.select(
-        F.col("_id").alias("n_id"),
-        F.col("features").alias("n_features"),
-        F.col("_v").alias("_nv"),
-        F.floor(F.col("_v") / F.lit(width)).cast("long").alias("_bucket"),
-    )
-    pairs = (
-        probes.join(pool_b, "_bucket")
-        .where((F.col("_id") != F.col("n_id")) & (F.abs(F.col("_nv") - F.col("_v")) <= F.col("_r")))
-        .withColumn("_dist", _distance(F.col("features"), F.col("n_features")))
-    )
-    w = Window.partitionBy("_id").orderBy(F.col("_dist"), F.col("n_id"))
-    return (
-        pairs.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("_id", F.col("rank").cast("int"), "n_id", "n_features")
-    )
+def exact_neighbours(bases: DataFrame, pool: DataFrame, k: int = config.SMOTE_NEIGHBOURS) -> DataFrame:
+    """The k nearest pool rows (other than itself) of every base row; see ``nearest_rows``."""
+    return nearest_rows(bases, pool, k)
 
 
 def smote_oversample(
@@ -147,7 +92,7 @@ def smote_oversample(
     order).  A synthetic row is x + u (y - x) for one of x's 5 nearest churned
     neighbours y and one u in [0, 1), both drawn from seeded hashes; the
     integer-valued features are then truncated toward zero.  ``neighbours``
-    replaces the exact neighbour search (e.g. with an LSH approximation).
+    replaces the exact neighbour search (e.g. with an approximate one).
     """
     spark = train_rows.sparkSession
     work_dir(spark)  # checkpoints below need the shared folder
@@ -207,26 +152,30 @@ def class_balance(before: DataFrame, after: DataFrame) -> DataFrame:
 class ChurnModel:
     """A fitted logistic churn model: intercept and one coefficient per model feature.
 
-    It is stored as a small Parquet table of (term, coefficient) and applied as
-    a plain column expression, so scoring stays inside whole-stage codegen.
+    It is stored as a small Parquet table of (term, coefficient, stand_in) and applied
+    as a plain column expression, so scoring stays inside whole-stage codegen.  A
+    feature's stand-in, its mean over the training rows, takes the place of a null.
     """
 
-    def __init__(self, intercept: float, coefficients: list[float], iterations: int = 0):
+    def __init__(self, intercept: float, coefficients: list[float], iterations: int = 0, stand_ins: list[float] | None = None):
         self.intercept = float(intercept)
         self.coefficients = [float(c) for c in coefficients]
         self.iterations = iterations
+        self.stand_ins = [float(v) for v in stand_ins or [0.0] * len(self.coefficients)]
 
     def terms(self) -> list[tuple[str, float]]:
         return [("intercept", self.intercept)] + list(zip(config.MODEL_FEATURES, self.coefficients))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(self.terms(), "term string, coefficient double").coalesce(1).write.mode("overwrite").parquet(path)
+        rows = [(*term, stand_in) for term, stand_in in zip(self.terms(), [None, *self.stand_ins])]
+        spark.createDataFrame(rows, "term string, coefficient double, stand_in double").coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
         # The model has one row per feature, so bringing it to the driver is bounded.
-        values = {r["term"]: r["coefficient"] for r in spark.read.parquet(path).collect()}
-        return cls(values["intercept"], [values[f] for f in config.MODEL_FEATURES])
+        terms = {r["term"]: r for r in spark.read.parquet(path).collect()}
+        features = [terms[f] for f in config.MODEL_FEATURES]
+        return cls(terms["intercept"]["coefficient"], [f["coefficient"] for f in features], stand_ins=[f["stand_in"] for f in features])
 
     def logit(self, features: Column) -> Column:
         z = F.lit(self.intercept)
@@ -316,8 +265,11 @@ def fit_logistic(rows: DataFrame, c: float = 1.0, max_iter: int = 100, tol: floa
         beta, obj, g, h = cand, obj2, g2, h2
         if converged:
             break
+    else:
+        raise RuntimeError(f"the fit did not converge in {max_iter} steps")
     data.unpersist()
-    return ChurnModel(beta[0], list(beta[1:]), iterations)
+    means = rows.agg(*[F.coalesce(F.avg(F.col("features")[i]), F.lit(0.0)) for i in range(d)]).first()
+    return ChurnModel(beta[0], list(beta[1:]), iterations, list(means))
 
 
 def coefficients(model: ChurnModel) -> DataFrame:
@@ -328,10 +280,11 @@ def coefficients(model: ChurnModel) -> DataFrame:
 def score(model: ChurnModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Add churn_probability (class 1) and predicted_churn (probability > 0.5).
 
-    Every row is scored: a missing feature (an engagement score undefined for a
-    check-in on the day after the reference date) counts as 0.
+    Every row is scored: a missing feature (an unknown age, or an engagement score
+    undefined for a check-in on the day after the reference date) counts as the model's
+    stand-in for it.
     """
-    filled = F.transform("features", lambda v: F.coalesce(v, F.lit(0.0)))
+    filled = F.array(*[F.coalesce(F.col("features")[i], F.lit(v)) for i, v in enumerate(model.stand_ins)])
     out = rows.withColumn("_filled", filled).select(*keep, model.probability(F.col("_filled")).alias("churn_probability"))
     return out.withColumn("predicted_churn", (F.col("churn_probability") > config.PROBABILITY_THRESHOLD).cast("int"))
 
@@ -405,32 +358,32 @@ def assemble_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assemble_features(encode(codes, master))
 
 
-def _training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors of the stratified split's training rows, stored once."""
     master, assignment = _stratified(spark, tables_dir)
     folder = run_dir(spark, "training_rows")
     rows = master.join(assignment.select("customer_id", "split"), "customer_id")
     codes = fit_category_codes(rows.where(F.col("split") == "train"))
     train = assemble_features(encode(codes, rows.where(F.col("split") == "train")))
     train.write.mode("overwrite").parquet(f"{folder}/train")
-    train = spark.read.parquet(f"{folder}/train")
-    return train, smote_oversample(train)
+    return spark.read.parquet(f"{folder}/train")
 
 
 def smote_oversample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _training_rows(spark, tables_dir)[1]
+    return smote_oversample(training_rows(spark, tables_dir))
 
 
 def class_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return class_weights(_training_rows(spark, tables_dir)[1])
+    return class_weights(smote_oversample(training_rows(spark, tables_dir)))
 
 
 def class_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    before, after = _training_rows(spark, tables_dir)
-    return class_balance(before, after)
+    before = training_rows(spark, tables_dir)
+    return class_balance(before, smote_oversample(before))
 
 
 def fit_churn_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _training_rows(spark, tables_dir)[1]
+    rows = smote_oversample(training_rows(spark, tables_dir))
     model = fit_logistic(rows)
     model.save(spark, f"{run_dir(spark, 'fit_churn_logistic')}/model")
     return coefficients(model)

@@ -44,9 +44,9 @@ def test_monthly_active_guests_close_to_exact(spark, sf001):
         assert abs(got[m] - v) <= 0.02 * v
 
 
-def test_lsh_smote_adds_the_required_rows(spark, sf001):
+def test_approximate_smote_adds_the_required_rows(spark, sf001):
     out = approx.approx_smote_neighbours_job(spark, sf001)
     counts = {(r.is_churned, r.is_synthetic): r["count"] for r in out.groupBy("is_churned", "is_synthetic").count().collect()}
     active, churned = counts[(0, False)], counts[(1, False)]
-    assert counts.get((1, True), 0) <= max(0, int(0.6 * active) - churned)
+    assert counts.get((1, True), 0) == max(0, int(0.6 * active) - churned)
     assert (0, True) not in counts

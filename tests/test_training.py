@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guestlapse import config
+from guestlapse.operators.neighbours import nearest_rows
 from guestlapse.plans import splits, training
 
 
@@ -49,8 +50,9 @@ def _random_rows(spark, n=120, seed=3, churn_every=3):
     return spark.createDataFrame(data, "customer_id long, is_churned int, features array<double>"), data
 
 
-def test_exact_neighbours_match_brute_force(spark):
-    df, data = _random_rows(spark, n=90, churn_every=1)
+@pytest.mark.parametrize("n", [4, 90, 700])
+def test_exact_neighbours_match_brute_force(spark, n):
+    df, data = _random_rows(spark, n=n, churn_every=1)
     pool = df.select(F.col("customer_id").alias("_id"), "features")
     got = training.exact_neighbours(pool, pool).toPandas()
     x = np.array([r[2] for r in data])
@@ -58,11 +60,29 @@ def test_exact_neighbours_match_brute_force(spark):
     for i, cid in enumerate(ids):
         d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
         d[i] = np.inf
-        want = list(ids[np.lexsort((ids, d))][:5])
+        want = list(ids[np.lexsort((ids, d))][: min(5, n - 1)])
         have = list(got[got._id == cid].sort_values("rank").n_id)
         assert have == want
 
 
+def test_equal_rows_are_neighbours(spark):
+    rows = [(i, [1.0, 2.0] if i % 3 else [float(i), 0.0]) for i in range(600)]
+    pool = spark.createDataFrame(rows, "_id long, features array<double>")
+    got = nearest_rows(pool, pool, 5).toPandas()
+    assert (got.groupby("_id").size() == 5).all() and got._id.nunique() == 600 and (got._id != got.n_id).all()
+    assert all(list(f) == [1.0, 2.0] for f in got[got._id % 3 > 0].n_features)
+
+
+def test_a_missing_feature_counts_as_its_stand_in(spark):
+    n = len(config.MODEL_FEATURES)
+    model = training.ChurnModel(0.5, [0.1] * n, stand_ins=[float(i) for i in range(n)])
+    full = [1.0] * n
+    rows = [(1, [None, *full[1:]]), (2, [0.0, *full[1:]]), (3, [*full[:3], None, *full[4:]]), (4, [*full[:3], 3.0, *full[4:]])]
+    df = spark.createDataFrame(rows, "customer_id long, features array<double>")
+    got = {r.customer_id: r.churn_probability for r in training.score(model, df, ["customer_id"]).collect()}
+    assert got[1] == got[2] and got[3] == got[4] != got[1]
+
+
 def test_smote_counts_and_shape(spark):
     df, _ = _random_rows(spark, n=150, churn_every=5)
     out = training.smote_oversample(df).toPandas()
