@@ -91,3 +91,27 @@ CALIBRATION_TABLE_SQL = f"""WITH {_USABLE}
 SELECT model_name, least(floor(score * 10), 9)::INTEGER AS band, count(*)::BIGINT AS rows,
   avg(score) AS mean_probability, avg(actual) AS observed_rate, avg(actual) - avg(score) AS gap
 FROM scored GROUP BY 1, 2"""
+
+PRECISION_AT_TOP_RISK_SQL = """
+WITH usable AS (
+  SELECT DISTINCT ON (prediction_id) * FROM churn_predictions
+  WHERE churn_probability IS NOT NULL AND is_churned IN (0, 1)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY churn_probability DESC, prediction_id)
+    <= ceil(count(*) OVER (PARTITION BY model_name) / 5) AS top
+  FROM usable
+), guests AS (
+  SELECT customer_id, job_category FROM customers
+  QUALIFY row_number() OVER (PARTITION BY customer_id
+    ORDER BY join_date ASC NULLS LAST, job_category ASC NULLS LAST, age ASC NULLS LAST) = 1
+), marked AS (
+  SELECT r.*, CASE WHEN job_category IN ('business_traveler', 'vacation_traveler', 'occasional_visitor')
+    THEN job_category ELSE 'other' END AS segment
+  FROM ranked r LEFT JOIN guests USING (customer_id)
+)
+SELECT model_name, COALESCE(segment, 'all') AS segment, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE top)::BIGINT AS targeted,
+  count(*) FILTER (WHERE top AND is_churned = 1)::BIGINT AS churned_targeted,
+  count(*) FILTER (WHERE top AND is_churned = 1) / nullif(count(*) FILTER (WHERE top), 0) AS precision,
+  avg(is_churned) AS churn_rate
+FROM marked GROUP BY GROUPING SETS ((model_name), (model_name, segment))"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestlapse import config, schemas
@@ -136,6 +136,25 @@ def last_completed_booking(customers: DataFrame, bookings: DataFrame) -> DataFra
     return agg.join(cust, "customer_id", "left_semi")
 
 
+def off_season_guests(customers: DataFrame, bookings: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Churned guests, and whether they came back from an absence at least as long before.
+
+    Stays are first reduced to distinct dates, so a guest's ordered history is bounded by
+    the calendar.
+    """
+    churned = churn_labels(customers, bookings, as_of).where("is_churned = 1")
+    done = current_bookings(bookings, ["customer_id", "check_in_date", "status"]).where(F.col("status") == config.COMPLETED)
+    dates = done.where(F.col("check_in_date").isNotNull()).select("customer_id", "check_in_date").distinct()
+    before = F.lag("check_in_date").over(Window.partitionBy("customer_id").orderBy("check_in_date"))
+    gaps = dates.withColumn("_gap", F.datediff("check_in_date", before)).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("stay_dates"), F.max("_gap").alias("longest_return_gap")
+    )
+    seasonal = F.coalesce(F.col("longest_return_gap") >= F.col("days_since_last_booking"), F.lit(False))
+    return churned.join(gaps, "customer_id").select(
+        "customer_id", "job_category", "days_since_last_booking", "stay_dates", "longest_return_gap", seasonal.alias("is_seasonal")
+    )
+
+
 def tier_edges(labelled: DataFrame) -> DataFrame:
     """Quartile edges of monetary_total_spent over the given labelled customers (one row)."""
     q = exact_quantiles(labelled, "monetary_total_spent", [0.25, 0.5, 0.75])
@@ -235,6 +254,10 @@ def churn_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn_labels(*_cb(spark, tables_dir))
 
 
+def off_season_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return off_season_guests(*_cb(spark, tables_dir))
+
+
 def last_completed_booking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_completed_booking(*_cb(spark, tables_dir))
 

@@ -129,6 +129,20 @@ MASTER_DATASET_SQL = f"WITH {_base(_AS_OF)} SELECT * FROM master"
 POINT_IN_TIME_RFM_SQL = f"WITH {_base(_PAST, True)} SELECT {_RFM_COLS} FROM rfm"
 POINT_IN_TIME_CHURN_LABELS_SQL = f"WITH {_base(_PAST, True)} SELECT {_LABEL_COLS} FROM labels"
 
+OFF_SEASON_GUESTS_SQL = f"""WITH {_base(_AS_OF)}, dates AS (
+  SELECT DISTINCT customer_id, check_in_date FROM (
+    SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC) = 1
+  ) WHERE status = 'Checked-Out'
+), steps AS (
+  SELECT *, check_in_date - lag(check_in_date) OVER (PARTITION BY customer_id ORDER BY check_in_date) AS gap FROM dates
+), gaps AS (
+  SELECT customer_id, count(*)::BIGINT AS stay_dates, max(gap)::INTEGER AS longest_return_gap FROM steps GROUP BY 1
+)
+SELECT customer_id, job_category, days_since_last_booking, stay_dates, longest_return_gap,
+  COALESCE(longest_return_gap >= days_since_last_booking, false) AS is_seasonal
+FROM labels JOIN gaps USING (customer_id) WHERE is_churned = 1
+"""
+
 LAST_COMPLETED_BOOKING_SQL = """
 WITH cur_b AS (
   SELECT * FROM bookings

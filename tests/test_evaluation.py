@@ -17,6 +17,7 @@ CASES = [
     ("roc_curve", ev.roc_curve_job, q.ROC_CURVE_SQL),
     ("pr_curve", ev.pr_curve_job, q.PR_CURVE_SQL),
     ("model_comparison", ev.model_comparison_job, q.MODEL_COMPARISON_SQL),
+    ("precision_at_top_risk", ev.precision_at_top_risk_job, q.PRECISION_AT_TOP_RISK_SQL),
     ("calibration_table", ev.calibration_table_job, q.CALIBRATION_TABLE_SQL),
 ]
 

@@ -12,6 +12,7 @@ CASES = [
     ("current_customers", features.current_customers_job, features_sql.CURRENT_CUSTOMERS_SQL),
     ("rfm_features", features.rfm_features_job, features_sql.RFM_FEATURES_SQL),
     ("last_completed_booking", features.last_completed_booking_job, features_sql.LAST_COMPLETED_BOOKING_SQL),
+    ("off_season_guests", features.off_season_guests_job, features_sql.OFF_SEASON_GUESTS_SQL),
     ("churn_labels", features.churn_labels_job, features_sql.CHURN_LABELS_SQL),
     ("value_tier_edges", features.value_tier_edges_job, features_sql.VALUE_TIER_EDGES_SQL),
     ("master_dataset", features.master_dataset_job, features_sql.MASTER_DATASET_SQL),
