@@ -8,8 +8,9 @@ the excerpt that these windows cover.
 
 * A seed that occurs once has no repeated window.
 * Equal excerpts repeat all their windows; hashes settle this.
-* What is left are seeds with different excerpts, the edges of repeated passages.  Their
-  excerpts are sent to the shard of their seed, where an index finds the repeated windows.
+* What is left are seeds with different excerpts, the edges of repeated passages.  Each
+  different excerpt is sent once to the shard of its seed, where an index finds the
+  repeated windows; they hold for every place that has the excerpt.
 * A seed with very many different excerpts is not left to one shard: its windows are
   grouped by their hashes over all tasks.
 """
@@ -103,7 +104,7 @@ def _runs(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Symbols of the excerpts listed in ``cuts`` of each text."""
+    """Symbols of the excerpts listed in ``cuts`` of each text, and their number of window starts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -114,10 +115,10 @@ def _excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
             first, last = (flat.field(c).to_numpy() for c in ("first", "last"))
             begin = offsets[text] + first
             parts = [symbols[a:b].tobytes() for a, b in zip(begin, offsets[text] + last + windows.length)]
-            columns = [batch.column("row").take(pa.array(text)), batch.column("owner").take(pa.array(text)), flat.field("first"), flat.field("last"), flat.field("seed"), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "owner", "first", "last", "seed", "symbols"])
+            columns = [flat.field("seed"), flat.field("excerpt"), batch.column("owner").take(pa.array(text)), pa.array(last - first + 1), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["seed", "excerpt", "owner", "starts", "symbols"])
 
-    return texts.mapInArrow(cut, "row long, owner long, first int, last int, seed long, symbols binary")
+    return texts.mapInArrow(cut, "seed long, excerpt long, owner long, starts int, symbols binary")
 
 
 def _unpacked(table: pa.Table, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -127,22 +128,23 @@ def _unpacked(table: pa.Table, windows: Windows) -> tuple[np.ndarray, np.ndarray
 
 
 def _matched(excerpts: DataFrame, windows: Windows) -> DataFrame:
-    """Runs of repeated window starts, found by the index of each shard."""
+    """Runs of repeated window starts in each excerpt, found by the index of each shard."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_blocks(batches, by=("seed",), at_least=INDEXED_EXCERPTS):
             symbols, offsets = _unpacked(table, windows)
-            row, owner, first, last = (table.column(c).to_numpy() for c in ("row", "owner", "first", "last"))
-            hit = np.flatnonzero(windows.match(symbols, offsets, last - first + 1, owner, windows.length))
+            seed, excerpt, owner, starts = (table.column(c).to_numpy() for c in ("seed", "excerpt", "owner", "starts"))
+            hit = np.flatnonzero(windows.match(symbols, offsets, starts, owner, windows.length))
             of = np.searchsorted(offsets, hit, "right") - 1
             fresh = np.ones(len(hit), bool)
             fresh[1:] = (np.diff(hit) != 1) | (np.diff(of) != 0)
             begin = np.flatnonzero(fresh)
             end = np.append(begin[1:], len(hit))[: len(begin)] - 1
-            local = hit - offsets[of] + first[of]
-            yield pa.RecordBatch.from_arrays([pa.array(row[of[begin]]), pa.array(local[begin].astype(np.int32)), pa.array(local[end].astype(np.int32))], ["row", "first", "last"])
+            local = (hit - offsets[of]).astype(np.int32)
+            columns = [seed[of[begin]], excerpt[of[begin]], local[begin], local[end]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["seed", "excerpt", "first", "last"])
 
-    return excerpts.repartition("seed").sortWithinPartitions("seed").mapInArrow(search, "row long, first int, last int")
+    return excerpts.repartition("seed").sortWithinPartitions("seed").mapInArrow(search, "seed long, excerpt long, first int, last int")
 
 
 def _grouped(excerpts: DataFrame, windows: Windows) -> DataFrame:
@@ -153,17 +155,16 @@ def _grouped(excerpts: DataFrame, windows: Windows) -> DataFrame:
             for i in range(0, len(batch), 1000):
                 table = pa.Table.from_batches([batch.slice(i, 1000)])
                 symbols, offsets = _unpacked(table, windows)
-                number = (table.column("last").to_numpy() - table.column("first").to_numpy() + 1).astype(np.int64)
+                number = table.column("starts").to_numpy()
                 start, of = ranges(offsets[:-1], number), np.repeat(np.arange(len(table)), number)
                 value = mix(SpanHash(symbols)(start, start + windows.length)).astype(np.int64)
-                place = (start - offsets[of] + table.column("first").to_numpy()[of]).astype(np.int32)
-                columns = [value, table.column("row").to_numpy()[of], table.column("owner").to_numpy()[of], place]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["window", "row", "owner", "first"])
+                columns = [value, *(table.column(c).to_numpy()[of] for c in ("seed", "excerpt", "owner")), (start - offsets[of]).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["window", "seed", "excerpt", "owner", "first"])
 
-    every = excerpts.mapInArrow(explode, "window long, row long, owner long, first int")
+    every = excerpts.mapInArrow(explode, "window long, seed long, excerpt long, owner long, first int")
     known = staged(every.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("owner").alias("o")).where("n > 1"), "hot-windows")
     repeated = F.col("owner") > F.col("o") if windows.earlier else F.lit(True)
-    return every.join(known, "window").where(repeated).select("row", "first", F.col("first").alias("last"))
+    return every.join(known, "window").where(repeated).select("seed", "excerpt", "first", F.col("first").alias("last"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -186,18 +187,23 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
     hits = staged(runs.join(staged(seeds, "repeated-seeds"), "seed"), "seed-hits")
     same = hits.where("mixed").groupBy("seed", "excerpt").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("owner", "row", "first", "last")).alias("one"))
     same = staged(same, "excerpts")
-    repeated = F.col("owner") > F.col("one.owner") if windows.earlier else F.col("n") > 1
-    whole = hits.where("mixed").join(same, ["seed", "excerpt"]).where(repeated).select("row", "first", "last")
     plain = hits.where(~F.col("mixed") & (F.col("owner") > F.col("earliest") if windows.earlier else F.lit(True)))
     crowded = staged(same.groupBy("seed").count().where(F.col("count") > SHARD_EXCERPTS).select("seed", F.lit(True).alias("crowded")), "crowded-seeds")
-    wanted = same.select("seed", "one.*").join(crowded, "seed", "left")
-    cuts = wanted.groupBy("row").agg(F.collect_list(F.struct("seed", "first", "last")).alias("cuts"))
+    wanted = same.select("seed", "excerpt", "one.*").join(crowded, "seed", "left")
+    cuts = wanted.groupBy("row").agg(F.collect_list(F.struct("seed", "excerpt", "first", "last")).alias("cuts"))
     # Rows that are equal in all columns are cut once each; one is enough.
-    excerpts = _excerpts(texts.join(cuts, "row"), windows).dropDuplicates(["row", "first"])
+    excerpts = _excerpts(texts.join(cuts, "row"), windows).dropDuplicates(["seed", "excerpt"])
     excerpts = staged(excerpts, "excerpt-symbols").join(crowded, "seed", "left")
-    spans = _matched(excerpts.where("crowded is null").drop("crowded"), windows)
-    spans = spans.union(_grouped(excerpts.where("crowded").drop("crowded"), windows))
-    spans = spans.union(whole).union(plain.select("row", "first", "last"))
+    found = _matched(excerpts.where("crowded is null").drop("crowded"), windows)
+    found = found.union(_grouped(excerpts.where("crowded").drop("crowded"), windows))
+    found = found.groupBy("seed", "excerpt").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    judged = same.select("seed", "excerpt", "n", F.col("one.owner").alias("holder")).join(found, ["seed", "excerpt"], "left")
+    judged = staged(judged.where("n > 1 or found is not null"), "judged-excerpts")
+    whole = F.col("owner") > F.col("holder") if windows.earlier else F.col("n") > 1
+    moved = F.transform("found", lambda x: F.struct((x.first + F.col("first")).alias("first"), (x.last + F.col("first")).alias("last")))
+    mixed = hits.where("mixed").join(judged, ["seed", "excerpt"])
+    spans = mixed.select("row", F.inline(F.when(whole, F.array(F.struct("first", "last"))).otherwise(moved)))
+    spans = spans.union(plain.select("row", "first", "last"))
     return staged(spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated-spans")
 
 

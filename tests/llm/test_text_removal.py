@@ -42,10 +42,7 @@ def test_repeated_strings(spark, monkeypatch, shard):
     assert Counter(got) == Counter(removed_bytes(rows, 60))
 
 
-@pytest.mark.parametrize("shard", [4096, 3])
-def test_word_runs_of_earlier_documents(spark, monkeypatch, shard):
-    monkeypatch.setattr(repeats, "SHARD_EXCERPTS", shard)
-    rows = corpus()
+def kept_words(rows):
     words = [((-1 if d is None else d), (t or "").split()) for d, t in rows]
     first = {}
     for d, w in words:
@@ -55,6 +52,26 @@ def test_word_runs_of_earlier_documents(spark, monkeypatch, shard):
     for (doc, _), (d, w) in zip(rows, words):
         gone = {j for i in range(len(w) - 12) if first[tuple(w[i : i + 13])] < d for j in range(i, i + 13)}
         want.append((doc, len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone)))
+    return want
+
+
+def twice_in_a_document():
+    """Made-up pairs: the later document has a paragraph twice, the earlier one a passage of it."""
+    draw = random.Random(8)
+    text = lambda n: [f"w{draw.randint(0, 99999)}" for _ in range(n)]
+    rows = []
+    for i in range(20):
+        passage = text(30)
+        paragraph = text(15) + passage + text(15)
+        rows += [(i, " ".join(text(20) + passage + text(20))), (100 + i, " ".join(paragraph + text(9) + paragraph))]
+    return rows
+
+
+@pytest.mark.parametrize("shard", [4096, 3, 1])
+@pytest.mark.parametrize("rows", [corpus(), twice_in_a_document()], ids=["corpus", "twice"])
+def test_word_runs_of_earlier_documents(spark, monkeypatch, shard, rows):
+    monkeypatch.setattr(repeats, "SHARD_EXCERPTS", shard)
+    want = kept_words(rows)
     got = index_dedup.remove_earlier(spark.createDataFrame(rows, "doc_id long, text string"))
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in got.collect()) == Counter(want)
 
