@@ -36,7 +36,8 @@ def suffix_array(heads: np.ndarray, known: int, depth: int) -> np.ndarray:
     ``heads`` has a number per position that orders the next ``known`` symbols.
     """
     n = len(heads)
-    order = np.argsort(heads, kind="stable").astype(np.int32)
+    # Of equals the last comes first: a suffix that ends sooner is the smaller one.
+    order = (n - 1 - np.argsort(heads[::-1], kind="stable")).astype(np.int32)
     rank = np.zeros(n + 1, np.int32)
 
     def split(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -62,7 +63,8 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, offsets: np.ndarray,
     """Common prefix (up to ``most`` bytes) of each suffix with the one before it in order.
 
     Kasai's walk in text order: the next suffix shares at least one byte less with its
-    neighbour than this one.  All excerpts are walked side by side.
+    neighbour than this one, which holds only if ``order`` is that of whole suffixes.  All
+    excerpts are walked side by side.
     """
     n = len(symbols)
     heads, padded = _heads(symbols), np.append(symbols, np.uint8(0))
@@ -95,7 +97,7 @@ def repeated_starts(symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray
     Suffixes that begin near an excerpt's end run on into the next one, so only the
     starts proper count among suffixes with a common prefix.
     """
-    order = suffix_array(_heads(symbols), 8, length)
+    order = suffix_array(_heads(symbols), 8, len(symbols))
     group = np.cumsum(common_prefixes(symbols, order, offsets, length)[order] < length, dtype=np.int32)
     wanted = np.zeros(len(symbols), bool)
     wanted[ranges(offsets[:-1], starts)] = True

@@ -82,8 +82,23 @@ def test_empty_table_and_clashing_columns(spark):
     assert index_dedup.remove_earlier(empty).count() == 0
 
 
-def test_suffix_array_sorts_all_suffixes():
-    text = np.frombuffer(b"banana bandana banana" * 3, np.uint8)
+def test_repeated_starts_in_excerpts_that_share_more_than_a_window():
+    draw = random.Random(4)
+    text = lambda n: bytes(draw.choices(b"ab", k=n))
+    parts = []
+    for _ in range(300):
+        middle = text(40)
+        parts += [text(draw.randint(0, 8)) + middle + text(9) for _ in range(2)]
+    number = Counter(p[i : i + 20] for p in parts for i in range(len(p) - 19))
+    want = [i < len(p) - 19 and number[p[i : i + 20]] > 1 for p in parts for i in range(len(p))]
+    offsets, starts = np.cumsum([0, *map(len, parts)]), np.array([len(p) - 19 for p in parts])
+    got = suffix_dedup.repeated_starts(np.frombuffer(b"".join(parts), np.uint8), offsets, starts, np.arange(len(parts)), 20)
+    assert got.tolist() == want
+
+
+@pytest.mark.parametrize("text", [b"banana bandana banana" * 3, b"a\0\0b" + b"\0" * 20])
+def test_suffix_array_sorts_all_suffixes(text):
+    text = np.frombuffer(text, np.uint8)
     order = suffix_dedup.suffix_array(suffix_dedup._heads(text), 8, len(text))
     assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:].tobytes())
 
