@@ -64,3 +64,12 @@ def test_vector_links(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(table, recall=0.999999).collect()}
     assert got == want
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_link(spark):
+    draw = np.random.default_rng(6)
+    pairs = [draw.standard_normal(n) for n in (3, 16, 16, 5, 16, 5)]
+    rows = [(2 * i + j, (v * (1 + j) + 0.001 * j).tolist()) for i, v in enumerate(pairs) for j in range(2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table, cosine=0.999).collect()}
+    assert got == {i: (1, i // 2 * 2) for i in range(12)}
