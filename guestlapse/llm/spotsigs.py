@@ -25,6 +25,8 @@ ANCHORS = (
     "con del el es las los no por se y"
 ).split()
 _MARK = "\u0001"
+# Punctuation at either end of a word, each run tried once only.
+_AROUND = r"(?<!\S)\p{P}++|(?<!\p{P})\p{P}++(?!\S)"
 # A bounded repeat keeps the JVM's regular expressions from recursing deeply; longer runs match again.
 _ANCHOR_RUN = rf"(?<!\S)(?:(?:{'|'.join(ANCHORS)})\s+){{1,20}}"
 
@@ -32,10 +34,11 @@ _ANCHOR_RUN = rf"(?<!\S)(?:(?:{'|'.join(ANCHORS)})\s+){{1,20}}"
 def signatures(text: Column) -> Column:
     """Sorted distinct 32-bit hashes of the chains of a text.
 
-    The start of a text is an anchor too, so every text has at least one chain; a null
-    text counts as empty, whose only chain is empty.
+    Punctuation around words does not count.  The start of a text is an anchor too, so
+    every text has at least one chain; a null text counts as empty, whose only chain is empty.
     """
-    marked = F.concat(F.lit(_MARK), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _ANCHOR_RUN, _MARK))
+    bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _AROUND, "")
+    marked = F.concat(F.lit(_MARK), F.regexp_replace(bare, _ANCHOR_RUN, _MARK))
     words = F.split(F.regexp_replace(marked, rf"{_MARK}\s+", _MARK), r"\s+")
     return F.transform(F.array(words), _chains)[0]
 

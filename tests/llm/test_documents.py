@@ -112,6 +112,12 @@ def test_edited_fingerprints(spark, tmp_path):
     assert got[3].fingerprint == got[11].fingerprint != got[5].fingerprint
 
 
+def test_anchors_with_punctuation(spark):
+    texts = ["rooms face the sea view of old towns", "Rooms face (THE!!) sea view, \"of,\" old -- towns..."]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(spotsigs.signatures(F.col("text"))).collect()]
+    assert got[0] == got[1] and len(got[0]) == 3
+
+
 def test_likeness_threshold(spark):
     sets = spark.createDataFrame([([1, 2, 3, 4], [1, 2, 3, 4, 5]), ([1], [1, 2, 3, 4, 5])], "a array<long>, b array<long>")
     got = [tuple(r) for r in sets.select(spotsigs.likeness(F.col("a"), F.col("b")), spotsigs.likeness(F.col("a"), F.col("b"), 0.8)).collect()]
