@@ -9,6 +9,7 @@ customers meets two sides that are both already partitioned by customer_id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from guestlapse.sources.tables import read_table
 STAT_BOOKING_COLUMNS = ["customer_id", "check_in_date", "check_out_date", "amount_spent", "status"]
 
 
-def date_lit(value: dt.date | str) -> Column:
+def date_lit(value: dt.date | str | Column) -> Column:
+    if isinstance(value, Column):
+        return value
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
@@ -42,8 +45,8 @@ def segment_threshold(segment: Column) -> Column:
 AMOUNT = "decimal(28,10)"
 
 
-def customer_booking_stats(bookings_current: DataFrame) -> DataFrame:
-    """One row per customer_id of the bookings: every per-customer aggregate the features and labels need."""
+def customer_booking_stats(bookings_current: DataFrame, *more: Column) -> DataFrame:
+    """One row per customer_id of the bookings: every per-customer aggregate the features and labels need, and ``more``."""
     status = F.col("status")
     done = status == config.COMPLETED
     nights = F.datediff("check_out_date", "check_in_date")
@@ -60,6 +63,7 @@ def customer_booking_stats(bookings_current: DataFrame) -> DataFrame:
         F.count(spent).alias("spent_rows"),
         F.max(spent).alias("spent_max"),
         F.sum(F.when(done, nights)).alias("nights"),
+        *more,
     )
 
 
@@ -71,7 +75,8 @@ def customer_profile(customers: DataFrame, bookings: DataFrame, as_of=config.DEF
     return with_rfm_columns(joined, as_of)
 
 
-def with_rfm_columns(joined: DataFrame, as_of) -> DataFrame:
+def with_rfm_columns(joined: DataFrame, as_of, keep: Sequence[str] = ()) -> DataFrame:
+    """RFM columns from the booking aggregates; ``as_of`` is a date or a date column, and ``keep`` names columns to pass on."""
     completed = F.coalesce(F.col("completed"), F.lit(0)).cast("long")
     cancelled = F.coalesce(F.col("cancelled"), F.lit(0)).cast("long")
     no_show = F.coalesce(F.col("no_show"), F.lit(0)).cast("long")
@@ -99,6 +104,7 @@ def with_rfm_columns(joined: DataFrame, as_of) -> DataFrame:
         (completed / F.lit(float(config.HISTORY_YEARS))).alias("frequency_bookings_per_year"),
         F.col("last_completed_check_in"),
         F.col("completed").alias("_completed_raw"),
+        *keep,
     )
 
 
@@ -215,10 +221,10 @@ def value_tier_edges(customers: DataFrame, bookings: DataFrame, as_of=config.DEF
 # --- point in time -------------------------------------------------------------------------
 
 
-def bookings_known_on(bookings: DataFrame, as_of) -> DataFrame:
+def bookings_known_on(bookings: DataFrame, as_of, columns: Sequence[str] = STAT_BOOKING_COLUMNS) -> DataFrame:
     """Booking versions written by the end of as_of, reduced to the latest, then check-ins by as_of."""
     written = bookings.where(F.col("updated_at") < midnight_after(as_of))
-    return current_bookings(written, STAT_BOOKING_COLUMNS).where(F.col("check_in_date") <= date_lit(as_of))
+    return current_bookings(written, columns).where(F.col("check_in_date") <= date_lit(as_of))
 
 
 def customers_known_on(customers: DataFrame, as_of) -> DataFrame:

@@ -8,6 +8,8 @@ unscaled features), fitted by Newton's method on Spark aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -157,25 +159,33 @@ class ChurnModel:
     feature's stand-in, its mean over the training rows, takes the place of a null.
     """
 
-    def __init__(self, intercept: float, coefficients: list[float], iterations: int = 0, stand_ins: list[float] | None = None):
+    def __init__(
+        self,
+        intercept: float,
+        coefficients: list[float],
+        iterations: int = 0,
+        stand_ins: list[float] | None = None,
+        names: Sequence[str] = config.MODEL_FEATURES,
+    ):
+        self.names = tuple(names)
         self.intercept = float(intercept)
         self.coefficients = [float(c) for c in coefficients]
         self.iterations = iterations
         self.stand_ins = [float(v) for v in stand_ins or [0.0] * len(self.coefficients)]
 
     def terms(self) -> list[tuple[str, float]]:
-        return [("intercept", self.intercept)] + list(zip(config.MODEL_FEATURES, self.coefficients))
+        return [("intercept", self.intercept)] + list(zip(self.names, self.coefficients))
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(*term, stand_in) for term, stand_in in zip(self.terms(), [None, *self.stand_ins])]
         spark.createDataFrame(rows, "term string, coefficient double, stand_in double").coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ChurnModel:
+    def load(cls, spark: SparkSession, path: str, names: Sequence[str] = config.MODEL_FEATURES) -> ChurnModel:
         # The model has one row per feature, so bringing it to the driver is bounded.
         terms = {r["term"]: r for r in spark.read.parquet(path).collect()}
-        features = [terms[f] for f in config.MODEL_FEATURES]
-        return cls(terms["intercept"]["coefficient"], [f["coefficient"] for f in features], stand_ins=[f["stand_in"] for f in features])
+        features = [terms[f] for f in names]
+        return cls(terms["intercept"]["coefficient"], [f["coefficient"] for f in features], stand_ins=[f["stand_in"] for f in features], names=names)
 
     def logit(self, features: Column) -> Column:
         z = F.lit(self.intercept)
@@ -230,19 +240,21 @@ def _newton_sums(data: DataFrame, beta: list[float]) -> tuple[float, list[float]
     return float(total[0]), grad, hess
 
 
-def fit_logistic(rows: DataFrame, c: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> ChurnModel:
+def fit_logistic(
+    rows: DataFrame, c: float = 1.0, max_iter: int = 100, tol: float = 1e-10, names: Sequence[str] = config.MODEL_FEATURES
+) -> ChurnModel:
     """Minimise sum(weight * log-loss) + ||beta||^2 / (2 C); intercept free, features unscaled.
 
     Newton's method with step halving: each step is one aggregation pass over the
     rows that returns the objective, gradient and Hessian, all bounded by the
     number of features.  Newton steps do not depend on feature scale, so the
     unscaled spend and recency columns need no standardisation, and the exact
-    minimiser is reached in a few dozen passes.
+    minimiser is reached in a few dozen passes.  ``names`` are those of the features.
     """
     import numpy as np
 
     data = weighted_rows(rows).cache()
-    d = len(config.MODEL_FEATURES)
+    d = len(names)
     penalty = np.eye(d + 1) / c
     penalty[0, 0] = 0.0
     beta = np.zeros(d + 1)
@@ -269,7 +281,7 @@ def fit_logistic(rows: DataFrame, c: float = 1.0, max_iter: int = 100, tol: floa
         raise RuntimeError(f"the fit did not converge in {max_iter} steps")
     data.unpersist()
     means = rows.agg(*[F.coalesce(F.avg(F.col("features")[i]), F.lit(0.0)) for i in range(d)]).first()
-    return ChurnModel(beta[0], list(beta[1:]), iterations, list(means))
+    return ChurnModel(beta[0], list(beta[1:]), iterations, list(means), names)
 
 
 def coefficients(model: ChurnModel) -> DataFrame:
