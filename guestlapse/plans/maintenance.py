@@ -20,6 +20,7 @@ from guestlapse.sources.store import LOAD, Store
 from guestlapse.sources.tables import check_schema, read_table
 
 STORE_TABLES = ("customers", "bookings", "support_logs")
+SIGNUP_QUARANTINE = "quarantined_signups"
 QUARANTINE_SCHEMA = (
     "booking_id string, customer_id bigint, signup_ref string, check_in_date date, check_out_date date, "
     "amount_spent double, room_type string, booking_channel string, num_adults int, num_children int, "
@@ -68,7 +69,8 @@ def historical_load(spark: SparkSession, tables_dir: str, store: Store) -> DataF
     return spark.createDataFrame([(n, r) for n, _, _, r in report[:3]], "table_name string, row_count bigint")
 
 
-def _read(store: Store, table: str, only: set[str] | None = None) -> DataFrame:
+def stored_table(store: Store, table: str, only: set[str] | None = None) -> DataFrame:
+    """A store table with its declared columns, optionally only some of its months."""
     if table in PARTITIONED:
         return store.read(table, PARTITIONED[table], only)
     return store.read(table)
@@ -95,7 +97,7 @@ class _Retained:
 
     def kept(self, table: str) -> DataFrame:
         live = set(self.store.partitions(table)) - self.expired(table)
-        df = _read(self.store, table, live)
+        df = stored_table(self.store, table, live)
         if table == "bookings":
             return retention.kept_bookings(df, self.as_of)
         return retention.kept_logs(df, self.as_of)
@@ -127,7 +129,7 @@ def retention_cleanup(spark: SparkSession, store: Store, as_of=config.DEFAULT_AS
     # Bookings: drop expired months, rewrite the cutoff month if it holds expired rows.
     b_parts = {p: None for p in plan.expired("bookings")}
     if plan.boundary in store.partitions("bookings"):
-        b_parts.update(store.stage_partitions("bookings", with_month("bookings", retention.kept_bookings(_read(store, "bookings", {plan.boundary}), plan.as_of)), version, MONTH))
+        b_parts.update(store.stage_partitions("bookings", with_month("bookings", retention.kept_bookings(stored_table(store, "bookings", {plan.boundary}), plan.as_of)), version, MONTH))
         if plan.boundary not in b_parts:
             b_parts[plan.boundary] = None
     parts["bookings"] = b_parts
@@ -174,6 +176,7 @@ def weekly_refresh(
     week: str,
     as_of=config.DEFAULT_AS_OF,
     stop_after: str | None = None,
+    refused: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Retention, then merge the week's sign-ups and bookings; one store version per week.
 
@@ -181,6 +184,8 @@ def weekly_refresh(
     (including months that held a re-sent booking's stored version) are
     rewritten.  A week already committed returns its recorded report.
     ``stop_after`` names a write after which the run stops, to rehearse restarts.
+    ``refused`` holds sign-ups and bookings, with reasons, that a check kept out of the
+    batches; they go to quarantine in the same version.
     """
     label = f"week:{week}"
     if store.applied(label) is not None:
@@ -218,13 +223,15 @@ def weekly_refresh(
     # Stored rows of the months to rebuild, after retention (expired months contribute none).
     keep_from = (redo_b & b_live) - plan.expired("bookings")
     old_rows = (
-        retention.kept_bookings(_read(store, "bookings", keep_from), plan.as_of)
+        retention.kept_bookings(stored_table(store, "bookings", keep_from), plan.as_of)
         if keep_from
         else spark.createDataFrame([], schemas.BOOKINGS)
     )
     # The week's bookings are merged after retention, so they stay whatever their check-in month.
     rebuilt = old_rows.join(accepted.select("booking_id"), "booking_id", "left_anti").unionByName(accepted)
     rebuilt = with_month("bookings", rebuilt).where(F.concat(F.lit(f"{MONTH}="), F.col(MONTH)).isin(*redo_b))
+    if refused:
+        rejected = rejected.unionByName(refused[1])
     quarantine_after = store.read("quarantine").unionByName(rejected)
 
     def stop(name: str) -> None:
@@ -249,6 +256,12 @@ def weekly_refresh(
     stop("support_logs")
     n_q = store.stage("quarantine", quarantine_after, version)
     stop("quarantine")
+    extra = []
+    if refused:
+        had = store.rows(SIGNUP_QUARANTINE)
+        signups = store.read(SIGNUP_QUARANTINE).unionByName(refused[0]) if store.has(SIGNUP_QUARANTINE) else refused[0]
+        n = store.stage(SIGNUP_QUARANTINE, signups, version)
+        extra = [(SIGNUP_QUARANTINE, 0, n - had, n)]
 
     def remaining(table: str, changed: dict[str, int | None]) -> int:
         untouched = {p: n for p, (_, n) in store.partitions(table).items() if p not in changed}
@@ -263,8 +276,9 @@ def weekly_refresh(
         ("bookings", prev_n["bookings"] + added_b - n_b, added_b, n_b),
         ("support_logs", prev_n["support_logs"] - n_s, 0, n_s),
         ("quarantine", 0, added_q, n_q),
+        *extra,
     ]
-    store.commit(version, label, report, {"customers", "quarantine"}, {"bookings": b_parts, "support_logs": s_parts})
+    store.commit(version, label, report, {"customers", "quarantine", *(e[0] for e in extra)}, {"bookings": b_parts, "support_logs": s_parts})
     return store.report(label)
 
 
@@ -273,7 +287,7 @@ QUARANTINE_SCHEMA_COLUMNS = [c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")
 
 def store_quality_audit(store: Store) -> DataFrame:
     """The validation rules of the raw tables, applied to the store's tables as they stand."""
-    audit = quality.quality_audit(*[_read(store, t) for t in STORE_TABLES])
+    audit = quality.quality_audit(*[stored_table(store, t) for t in STORE_TABLES])
     rows = store.spark.createDataFrame([(t, store.rows(t)) for t in STORE_TABLES], "table_name string, table_rows bigint")
     return audit.join(F.broadcast(rows), "table_name").select(
         "table_name", "rule_name", "rule_order", "table_rows", "failed_rows", "is_first_failure"

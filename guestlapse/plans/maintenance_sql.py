@@ -137,3 +137,27 @@ UNION ALL SELECT 'support_logs', (SELECT count(*) FROM support_logs) - (SELECT c
   (SELECT count(*) FROM kept_s)
 UNION ALL SELECT 'quarantine', 0, (SELECT count(*) FROM rejected), (SELECT count(*) FROM rejected)
 """
+
+_PASSING_SIGNUP = "age BETWEEN 18 AND 100 AND job_category IN ('business_traveler', 'vacation_traveler', 'occasional_visitor')"
+_PASSING_BOOKING = """check_in_date IS NOT NULL AND check_out_date IS NOT NULL AND received_at IS NOT NULL
+  AND amount_spent BETWEEN 0 AND 5000 AND num_adults BETWEEN 1 AND 10 AND num_children BETWEEN 0 AND 10
+  AND room_type IN ('Queen Bed', 'King Bed', 'Suite') AND status IN ('Checked-Out', 'Cancelled', 'No-Show')
+  AND booking_channel IN ('Direct Website', 'Agent', 'OTA (Booking.com)', 'Walk-in')
+  AND check_out_date - check_in_date BETWEEN 1 AND 30
+  AND COALESCE(customer_id > 0, true) AND COALESCE(length(special_requests) <= 100, true)"""
+
+VALIDATED_WEEKLY_REFRESH_SQL = f"""
+WITH merged AS (
+  WITH customer_batch AS (SELECT * FROM main.customer_batch WHERE {_PASSING_SIGNUP}),
+  booking_batch AS (SELECT * FROM main.booking_batch WHERE {_PASSING_BOOKING}),
+  {WEEKLY_REFRESH_SQL.removeprefix("WITH ")}
+), refused AS (
+  SELECT 'quarantined_signups' AS table_name, count(*) AS n
+  FROM (SELECT DISTINCT * FROM customer_batch WHERE ({_PASSING_SIGNUP}) IS NOT TRUE)
+  UNION ALL
+  SELECT 'quarantined_bookings', count(*) + (SELECT added_rows FROM merged WHERE table_name = 'quarantine')
+  FROM (SELECT DISTINCT * FROM booking_batch WHERE ({_PASSING_BOOKING}) IS NOT TRUE)
+)
+SELECT * FROM merged WHERE table_name <> 'quarantine'
+UNION ALL SELECT table_name, 0, n::BIGINT, n::BIGINT FROM refused
+"""

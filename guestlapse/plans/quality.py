@@ -401,6 +401,13 @@ def booking_checks(null_columns: list[str], guest_rule: tuple[str, Column]) -> l
     ]
 
 
+def batch_booking_checks(no_guest: Column) -> list[tuple[str, Column]]:
+    """Checks of an incoming booking, which may lack its ids: new bookings and new guests have none yet."""
+    optional = ("booking_id", "customer_id", "signup_ref", "special_requests")
+    required = [f.name for f in schemas.TABLES["booking_batch"].fields if f.name not in optional]
+    return booking_checks(required, ("no_guest", no_guest))
+
+
 def check_current_bookings(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Every current booking with its failed rules (``reasons``) and ``is_valid``."""
     cur = current_bookings(bookings).join(_known(customers), "customer_id", "left")

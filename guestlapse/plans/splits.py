@@ -105,10 +105,9 @@ def split_segment_mix(time_split: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def write_splits(master: DataFrame, assignment: DataFrame, out_dir: str) -> None:
-    """Write each split with all master columns, as headered CSV under out_dir/<split>."""
+    """Write all splits in one pass, with all master columns, as headered CSV under out_dir/rows/split=<name>."""
     joined = master.join(assignment.select("customer_id", "split"), "customer_id")
-    for name in SPLITS:
-        write_csv(joined.where(F.col("split") == name).select(*schemas.MASTER_COLUMNS), f"{out_dir}/{name}")
+    write_csv(joined.select(*schemas.MASTER_COLUMNS, "split"), f"{out_dir}/rows", "split")
 
 
 def build_master_dataset(spark: SparkSession, customers: DataFrame, bookings: DataFrame, out_path: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:

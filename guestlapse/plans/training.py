@@ -24,6 +24,7 @@ from guestlapse.operators.ranking import checkpoint, with_position
 from guestlapse.plans import evaluation, features, splits
 from guestlapse.session import run_dir, work_dir
 from guestlapse.sources.csv_io import read_csv
+from guestlapse.sources.tables import read_table
 
 CATEGORY_COLUMNS = ("job_category", "value_tier")
 NUMERIC_FEATURES = config.MODEL_FEATURES[:15]
@@ -343,15 +344,19 @@ def train_and_evaluate(spark: SparkSession, inputs: DataFrame, out_dir: str, mod
     )
 
 
-def _model_ready(spark: SparkSession, tables_dir: str, folder: str):
+def model_ready(spark: SparkSession, customers: DataFrame, bookings: DataFrame, folder: str, as_of=config.DEFAULT_AS_OF):
     """Master saved as CSV, split, encoded and oversampled under ``folder``."""
-    splits._saved_master(spark, tables_dir, folder)
+    splits.build_master_dataset(spark, customers, bookings, f"{folder}/master", as_of)
     assignment = splits.split_master_dataset(spark, f"{folder}/master", f"{folder}/splits")
     master = read_csv(spark, f"{folder}/master", schemas.MASTER)
     inputs, codes = prepare_model_inputs(spark, master, assignment, folder)
     return master, assignment, inputs, codes
 
 
+def _model_ready(spark: SparkSession, tables_dir: str, folder: str):
+    return model_ready(spark, read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "bookings"), folder)
+
+
 def _stratified(spark: SparkSession, tables_dir: str):
     master = features.master_dataset_job(spark, tables_dir)
     return master, splits.stratified_split(master)

@@ -34,8 +34,10 @@ def _absent(error: AnalysisException, *conditions: str) -> bool:
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: int | None = None):
+        """The store at ``root``; with ``until``, as it stood after that version."""
         self.spark = spark
+        self.until = until
         self.root = root.rstrip("/")
         self._snapshot: dict[str, tuple[int, int, str]] | None = None
         # Each writer attempt stages into folders of its own: a restart never deletes
@@ -44,17 +46,19 @@ class Store:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return log if self.until is None else log.where(F.col("version") <= self.until)
         except AnalysisException as error:
             if _absent(error, "PATH_NOT_FOUND"):
                 return None
             raise
 
-    def version(self) -> int:
+    def version(self, labels: str = "") -> int:
+        """The latest version, or the latest whose label starts with ``labels``; 0 if there is none."""
         log = self._log()
         if log is None:
             return 0
-        return log.select(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        return log.where(F.col("label").startswith(labels)).select(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
     def begin_update(self) -> int:
         """Start an update attempt: a fresh staging id, and the version number it will commit as."""

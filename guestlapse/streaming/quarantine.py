@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from guestlapse.functions.values import failed_rules
 from guestlapse.operators.ranking import checkpoint
-from guestlapse.plans.quality import booking_checks
+from guestlapse.plans.quality import batch_booking_checks
 from guestlapse.session import run_dir
 from guestlapse.sources.tables import read_table
 from guestlapse.streaming.staging import Arrivals, run_available
@@ -28,8 +28,7 @@ def validate(stream: DataFrame, customers: DataFrame, customer_batch: DataFrame)
     rows = stream.dropDuplicates().join(known, "customer_id", "left").join(refs, "signup_ref", "left")
     cid = F.col("customer_id")
     no_guest = (cid.isNull() & F.col("_ref").isNull()) | (cid.isNotNull() & F.col("_known").isNull())
-    required = [c for c in stream.columns if c not in ("booking_id", "signup_ref", "special_requests")]
-    reasons = failed_rules(booking_checks(required, ("no_guest", no_guest)))
+    reasons = failed_rules(batch_booking_checks(no_guest))
     return rows.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0).drop("_known", "_ref")
 
 

@@ -45,7 +45,7 @@ STREAM_QUARANTINE_BOOKINGS_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM booking_batch),
 checked AS (
   SELECT booking_id, customer_id, signup_ref, received_at, list_filter([
-    CASE WHEN customer_id IS NULL OR check_in_date IS NULL OR check_out_date IS NULL OR amount_spent IS NULL
+    CASE WHEN check_in_date IS NULL OR check_out_date IS NULL OR amount_spent IS NULL
       OR room_type IS NULL OR booking_channel IS NULL OR num_adults IS NULL OR num_children IS NULL
       OR status IS NULL OR received_at IS NULL THEN 'null_field' END,
     CASE WHEN customer_id <= 0 THEN 'customer_id' END,

@@ -87,7 +87,7 @@ def test_week_applies_again_after_a_reload(spark, sf001):
     from guestlapse.sources.store import Store
 
     def contents(store):
-        tables = [store.read("customers"), maintenance._read(store, "bookings"), maintenance._read(store, "support_logs")]
+        tables = [store.read("customers"), maintenance.stored_table(store, "bookings"), maintenance.stored_table(store, "support_logs")]
         return [sorted(map(str, t.collect())) for t in tables]
 
     store = Store(spark, f"{run_dir(spark, 'test_reload')}/store")
