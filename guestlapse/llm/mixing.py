@@ -2,7 +2,9 @@
 
 Each source gets a share of all words by its weight, at most ``max_repeats`` times its
 own words.  Target over size is the source's repetition rate: a document is taken
-floor(rate) times, and once more when a hash-seeded draw falls below the fraction.
+floor(rate) times, and once more when a hash-seeded draw falls below the fraction.  Few or
+long documents can miss their source's target by far, so each source uses that of several
+seeds which comes closest.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from guestlapse.llm.words import WORD
 from guestlapse.operators.ranking import with_position, with_running_totals
 
 CYCLE = (1, 2, 3)
+SEEDS = 32  # draws to choose from per source
 
 
 def cyclic_weights(sources: DataFrame, source: str = "source") -> DataFrame:
@@ -58,14 +61,24 @@ def mixture(docs: DataFrame, seed: int = 7, max_repeats: float = 3.0) -> DataFra
     ``max_repeats`` times its words; an empty table gives an empty mix.
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
-    sizes = staged(docs.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    counted = staged(docs.select("source", "doc_id", F.xxhash64("text").alias("said"), "size"), "document-sizes")
+    sizes = staged(counted.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = staged(source_targets(cyclic_weights(sizes), max_repeats), "source-targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate"))
-    draw = uniform(seed, "mixture", F.col("doc_id"), F.xxhash64("text"))
-    copies = F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("long")
-    joined = docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("copies", copies.cast("long")).drop("_source", "_rate")
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+
+    def copies(turn: int | Column, said: Column) -> Column:
+        draw = uniform(seed, "mixture", turn if isinstance(turn, Column) else F.lit(turn), F.col("doc_id"), said)
+        return (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("long")).cast("long")
+
+    taken = [F.sum(copies(turn, F.col("said")) * F.col("size")).alias(f"t{turn}") for turn in range(SEEDS)]
+    drawn = counted.join(targets, of_source).groupBy("_source").agg(F.first("target").alias("target"), *taken)
+    missed = F.array(*[F.struct(F.abs(F.col(f"t{turn}") - F.col("target")).alias("by"), F.lit(turn).alias("turn")) for turn in range(SEEDS)])
+    best = staged(drawn.select(F.col("_source").alias("_drawn"), F.array_min(missed)["turn"].alias("_turn")), "source-draws")
+    targets = staged(targets.join(best, F.col("_source").eqNullSafe(F.col("_drawn"))).drop("_drawn"), "source-rates")
+    joined = docs.join(targets, of_source)
+    return joined.withColumn("copies", copies(F.col("_turn"), F.xxhash64("text"))).drop("_source", "_rate", "_turn")
 
 
 def emit(mixed: DataFrame) -> DataFrame:

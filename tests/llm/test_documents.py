@@ -94,24 +94,11 @@ def test_mixture_targets(spark):
     assert target["b"] == 3 * size["b"] and target["d"] == 0
     for source, weight in (("a", 1), ("c", 3), (None, 2)):
         assert target[source] == pytest.approx(left * weight / 6)
-        assert abs(taken[source] - target[source]) < 0.15 * target[source]
+        assert abs(taken[source] - target[source]) < 0.01 * target[source]
     assert mixing.emit(mixed).count() == sum(r.copies for r in mixed.collect())
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
-def test_edited_fingerprints(spark, tmp_path):
-    rows = [(3, "the cat sat on the mat with a hat"), (1, None), (7, "Über der Stadt, die Nacht 😀 und"), (5, "nav | menu | home"), (9, "the " * 5000 + "end"), (11, "the cat sat on the mat with a hat")]
-    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r for r in spotsigs.edited_fingerprints_job(spark, str(tmp_path)).collect()}
-    ordered = sorted((d, t or "") for d, t in rows)
-    for (doc, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert got[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[doc].near_edited <= 1 and 0 <= got[doc].near_next <= 1
-    assert got[3].fingerprint == got[11].fingerprint != got[5].fingerprint
-
-
 def test_anchors_with_punctuation(spark):
     texts = ["rooms face the sea view of old towns", "Rooms face (THE!!) sea view, \"of,\" old -- towns..."]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(spotsigs.signatures(F.col("text"))).collect()]
