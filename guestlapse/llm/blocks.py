@@ -21,19 +21,24 @@ PART_ROWS = 2048
 PAIRS_AT_ONCE = 1 << 18
 
 
-def blocks(rows: DataFrame, buckets: DataFrame, key: str, order: str | None = None, part_rows: int = PART_ROWS) -> DataFrame:
+def blocks(
+    rows: DataFrame, buckets: DataFrame, key: str, order: str | None = None, part_rows: int = PART_ROWS, carried: DataFrame | None = None
+) -> DataFrame:
     """Rows of shared buckets with the columns ``bucket``, ``lo``, ``hi`` and ``part``, grouped by the first three.
 
     ``rows`` has ``bucket`` and the unique ``key``; ``buckets`` has the number of rows
     ``members`` of each bucket with two or more.  Within a block, rows match when lo = hi
     or their parts differ; so every pair of a bucket meets in exactly one block.  Rows of
-    a block are sorted by ``order``.
+    a block are sorted by ``order``.  ``carried`` has wide columns by ``key``; they join
+    last, so that they cross the network once and not with every step before.
     """
     parts = F.ceil(F.col("members") / part_rows).cast("int")
     part = F.pmod(F.xxhash64(key), parts).cast("int")
     placed = rows.join(staged(buckets, "buckets"), "bucket").withColumn("part", part)
     placed = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1))).drop("members")
     placed = placed.withColumn("lo", F.least("part", "_other")).withColumn("hi", F.greatest("part", "_other")).drop("_other")
+    if carried is not None:
+        placed = placed.join(carried, key)
     return placed.repartition("bucket", "lo", "hi").sortWithinPartitions("bucket", "lo", "hi", *([order] if order else []))
 
 

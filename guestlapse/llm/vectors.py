@@ -82,11 +82,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.995
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     distinct = staged(distinct, "distinct-vectors")
     planes, tables = table_plan(distinct.count(), cosine, recall)
-    hashed = _bucketed(distinct, planes, tables, seed)
-    rows = hashed.select("*", F.posexplode("sides").alias("table", "side"))
+    hashed = staged(_bucketed(distinct, planes, tables, seed), "hashed-vectors")
+    rows = hashed.select("rep", F.size("embedding").cast("long").alias("length"), F.posexplode("sides").alias("table", "side"))
     # Sides have 31 bits at most; the length in front also keeps vectors of one length together when buckets are sorted.
-    turn = F.size("embedding").cast("long") * tables + F.col("table")
-    rows = rows.select("rep", "copies", "embedding", "sides", "table", (F.shiftleft(turn, 31) + F.col("side")).alias("bucket"))
+    turn = F.col("length") * tables + F.col("table")
+    rows = rows.select("rep", "table", (F.shiftleft(turn, 31) + F.col("side")).alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
 
     def compared(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
@@ -113,7 +113,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.995
             for start, number in _even_parts(held, len(held)):
                 yield compared(held.slice(start, number), stops[start : start + number] - start)
 
-    linked = staged(blocks(rows, shared, "rep").mapInArrow(link, "rep long, links long, to long"), "vector-links")
+    whole = hashed.select("rep", "copies", "embedding", "sides")
+    linked = staged(blocks(rows, shared, "rep", carried=whole).mapInArrow(link, "rep long, links long, to long"), "vector-links")
     component = connected_components(linked.select(F.col("rep").alias("a"), F.col("to").alias("b")))
     links = linked.groupBy("rep").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "rep", "left").join(component.withColumnRenamed("node", "rep"), "rep", "left")

@@ -20,7 +20,7 @@ def smallest_reachable(keys, linked):
 
 @pytest.mark.parametrize("part", [2048, 5])
 def test_components_of_near_texts(spark, monkeypatch, part):
-    monkeypatch.setattr(blocks.blocks, "__defaults__", (None, part))
+    monkeypatch.setattr(blocks.blocks, "__defaults__", (None, part, None))
     monkeypatch.setattr(near_text, "DENSE", 0.5)
     draw = random.Random(5)
     base = [f"w{draw.randint(0, 999)}" for _ in range(120)]
