@@ -92,8 +92,10 @@ def fit(labelled: DataFrame, most: int = 4000, landmarks: int = 256, ridge: floa
     languages = sorted(rows.lang.unique())
     packed = np.frombuffer(b"".join(map(bytes, rows.bits)), np.uint8).reshape(len(rows), -1)
     marks = packed[:landmarks]
-    unit = _unit(np.unpackbits(packed, axis=1).astype(np.float32))
-    kernel = (unit @ unit[: len(marks)].T).astype(np.float64)
+    unit = lambda bits: _unit(np.unpackbits(bits, axis=1).astype(np.float32))
+    near = unit(marks).T
+    # Unpacked, a text takes 64 KB, so a few hundred are compared at a time.
+    kernel = np.concatenate([unit(packed[i : i + landmarks]) @ near for i in range(0, len(packed), landmarks)]).astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[: len(marks)])
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])

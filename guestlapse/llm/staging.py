@@ -32,15 +32,20 @@ def recorded() -> Iterator[list[str]]:
 
 
 def discard(spark: SparkSession, made: list[str]) -> None:
-    """Delete recorded folders, once nothing that is still to be computed reads them.
-
-    Spark deletes the shuffle files of a finished query when the driver's JVM collects its
-    plan, which a driver with memory to spare may put off until the disks are full.
-    """
+    """Delete recorded folders, once nothing that is still to be computed reads them."""
     for folder in made:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     made.clear()
+    free_shuffles(spark)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished queries deleted.
+
+    Spark does so when the driver's JVM collects their plans, which a driver with memory to
+    spare may put off until the disks are full.
+    """
     spark.sparkContext._jvm.System.gc()
 
 
