@@ -3,15 +3,14 @@
 Headers are grouped by payload digest to find the original response of each payload
 that occurs more than once; the other captures become revisit records that name it.
 Archives are ordinary text output of Spark (gzip, one record after another), so they
-reach any file system that Spark writes to.
+reach any file system that Spark writes to.  They are read back as a stream of text, so
+a task holds single records and never a whole file.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +24,7 @@ from guestlapse.session import run_dir
 RECORDS_PER_FILE = 10_000
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
+BLANK = CRLF * 2  # ends a record, and the headers inside it
 INDEX_SCHEMA = (
     "page_id long, record_id string, record_type string, target_uri string, refers_to_id string, "
     "payload_digest string, payload_bytes long"
@@ -99,20 +99,30 @@ def write_archive(records: DataFrame, path: str, records_per_file: int = RECORDS
         F.lit(CRLF),
         http,
     )
-    out = records.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip")
+    out = records.select(record.alias("value")).write.option("lineSep", BLANK).option("compression", "gzip")
     out.option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def _records(stream: io.BufferedIOBase) -> Iterator[dict]:
-    while version := stream.readline():
+def _records(parts: Iterator[bytes]) -> Iterator[dict]:
+    """Records from the pieces of archives that were cut at every blank line."""
+    ahead = b""
+    while (head := ahead.strip(b"\r\n") or next(parts, None)) is not None:
+        version, *lines = head.split(b"\r\n")
         if not version.startswith(b"WARC/"):
             raise ValueError(f"not the start of a WARC record: {version[:40]!r}")
         header = {}
-        while (line := stream.readline().rstrip(b"\r\n")):
+        for line in lines:
             name, _, value = line.partition(b":")
             header[name.decode().lower()] = value.strip().decode()
-        block = stream.read(int(header["content-length"]))
-        stream.read(4)
+        # A payload may hold blank lines itself, so its pieces are joined up to the stated length.
+        # One that ends in a line break shifts the next cut: the last piece then starts the next record.
+        length = int(header["content-length"])
+        missing, pieces = length + len(BLANK), []
+        while missing > 0:
+            pieces.append(next(parts) + BLANK.encode())
+            missing -= len(pieces[-1])
+        ahead = pieces[-1][missing:] if missing else b""
+        block = b"".join(pieces)[:length]
         payload = block.partition(b"\r\n\r\n")[2]
         revisit = header["warc-type"] == "revisit"
         yield {
@@ -135,19 +145,18 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     arrow = pa.schema([(n, kinds.get(n, pa.string())) for n in names])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                rows, held = [], 0
-                for row in _records(gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))):
-                    held += len(row["payload"] or b"") if payloads else 0
-                    rows.append({n: row[n] for n in names})
-                    if len(rows) == 2000 or held > 8 << 20:
-                        yield pa.RecordBatch.from_pylist(rows, arrow)
-                        rows, held = [], 0
+        rows, held = [], 0
+        for row in _records(part.as_py() for batch in batches for part in batch.column(0)):
+            held += len(row["payload"] or b"") if payloads else 0
+            rows.append({n: row[n] for n in names})
+            if len(rows) == 2000 or held > 8 << 20:
                 yield pa.RecordBatch.from_pylist(rows, arrow)
+                rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInArrow(parse, schema)
+    # Compressed files are never split, so a task sees the pieces of whole files in their order.
+    pieces = spark.read.option("lineSep", BLANK).option("pathGlobFilter", "part-*").text(path)
+    return pieces.select(F.col("value").cast("binary")).mapInArrow(parse, schema)
 
 
 def join_originals(index: DataFrame) -> DataFrame:

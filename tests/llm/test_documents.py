@@ -33,6 +33,18 @@ def test_archive_round_trip(spark):
     assert bytes(kept[5]).decode() == html[4] and kept[1] is None
 
 
+def test_payloads_with_blank_lines(spark):
+    html = ["\r\n" * 2, "\r\n" * 5, "\r" + "\r\n" * 2 + "x", "a" + "\r\n" * 2, "\r\n\r", "", "\r\n\r\nWARC/1.1\r\n" * 20_000, "\r\n\r\r\n\r\n" * 30_000]
+    pages = spark.createDataFrame(list(enumerate(["u"] * len(html))), "page_id long, url string")
+    pages = pages.join(spark.createDataFrame(list(enumerate(html)), "page_id long, html string"), "page_id").coalesce(2)
+    path = run_dir(spark, "warc")
+    warc.write_archive(warc.resolve_revisits(warc.captures(pages)), path, records_per_file=3)
+    assert {r.page_id: bytes(r.payload).decode() for r in warc.read_archive(spark, path).collect()} == dict(enumerate(html))
+    empty = run_dir(spark, "warc")
+    warc.write_archive(warc.resolve_revisits(warc.captures(pages.limit(0))), empty)
+    assert warc.read_archive(spark, empty).count() == 0
+
+
 def test_short_payloads_are_not_resolved(spark):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abcd"), (4, "u", "abcd")], "page_id long, url string, html string")
     kinds = {r.page_id: r.record_type for r in warc.resolve_revisits(warc.captures(pages), min_bytes=3).collect()}
