@@ -22,6 +22,7 @@ from guestlapse.llm.words import chunks, lower_ascii, text_bytes
 
 UNDETERMINED = "und"
 BINS_BITS = 14
+TEXTS_AT_ONCE = 256  # unpacked, the n-grams of a text take 64 KB
 
 
 def presence(data: np.ndarray, offsets: np.ndarray, bits: int = BINS_BITS) -> np.ndarray:
@@ -82,7 +83,7 @@ def fit(labelled: DataFrame, most: int = 4000, landmarks: int = 256, ridge: floa
     texts = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("turn", "lang", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, rows=TEXTS_AT_ONCE):
             bits = np.packbits(presence(*text_bytes(batch.column("text"))).astype(bool), axis=1)
             yield pa.RecordBatch.from_arrays([batch.column("turn"), batch.column("lang"), pa.array([b.tobytes() for b in bits], pa.binary())], ["turn", "lang", "bits"])
 
@@ -94,8 +95,7 @@ def fit(labelled: DataFrame, most: int = 4000, landmarks: int = 256, ridge: floa
     marks = packed[:landmarks]
     unit = lambda bits: _unit(np.unpackbits(bits, axis=1).astype(np.float32))
     near = unit(marks).T
-    # Unpacked, a text takes 64 KB, so a few hundred are compared at a time.
-    kernel = np.concatenate([unit(packed[i : i + landmarks]) @ near for i in range(0, len(packed), landmarks)]).astype(np.float64)
+    kernel = np.concatenate([unit(packed[i : i + TEXTS_AT_ONCE]) @ near for i in range(0, len(packed), TEXTS_AT_ONCE)]).astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[: len(marks)])
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
@@ -120,7 +120,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         predict = model.scorer() if model else None
-        for batch in chunks(batches):
+        for batch in chunks(batches, rows=TEXTS_AT_ONCE):
             letter = np.asarray(batch.column("_letter").to_numpy(zero_copy_only=False), bool)
             names, best = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
             if predict:

@@ -8,13 +8,13 @@ hash comes from two prefix sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -28,7 +28,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-@cache
+@lru_cache(maxsize=2)
 def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(_BASE, 1 << bits), _powers(pow(_BASE, -1, 1 << 64), 1 << bits)
 
@@ -47,7 +47,7 @@ class SpanHash:
 
     def __init__(self, data: np.ndarray):
         values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
-        self.up, self.down = _power_tables(max(int(len(data)).bit_length(), 10))
+        self.up, self.down = _power_tables(max(int(len(data)).bit_length(), CHUNK_BYTES.bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values * self.up[: len(data)], out=self.sums[1:])
 
@@ -64,8 +64,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``most`` bytes of text, or one longer text."""
+def chunks(
+    batches: Iterator[pa.RecordBatch], text: str = "text", most: int = CHUNK_BYTES, rows: int = 1 << 14
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``rows`` rows and about ``most`` bytes of text, or one longer text."""
     for batch in batches:
         if not len(batch):
             continue
@@ -73,6 +75,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = CH
         start = 0
         while start < len(batch):
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
+            end = min(end, start + rows)
             yield batch.slice(start, end - start)
             start = end
 
