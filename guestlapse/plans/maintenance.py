@@ -8,6 +8,9 @@ applied again.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,6 +297,19 @@ def store_quality_audit(store: Store) -> DataFrame:
     )
 
 
+def kept_states(store: Store) -> DataFrame:
+    """Rows of every store table in the current state and, if there is one, the state before it, counted from the files."""
+    states = zip(("current", "previous"), reversed(store.states()))
+    counts = [
+        stored_table(Store(store.spark, store.root, until=version), table)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(state).alias("state"), F.lit(table).alias("table_name"), "row_count")
+        for state, version in states
+        for table in STORE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -324,6 +340,17 @@ def weekly_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_refresh(spark, store, *_batches(spark, tables_dir), WEEK)
 
 
+def store_cleanup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, reload and refresh a store, then remove what its last two states do not need."""
+    store = _fresh_store(spark, "store_cleanup")
+    historical_load(spark, tables_dir, store)
+    historical_load(spark, tables_dir, store)
+    weekly_refresh(spark, store, *_batches(spark, tables_dir), WEEK)
+    removed = store.clean_up(keep=2)
+    logging.getLogger(__name__).info("store clean-up removed %d files, %d bytes", removed.files, removed.bytes)
+    return kept_states(store)
+
+
 def store_quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the store after the week's merge, so that bad values of the batch show up."""
     store = _fresh_store(spark, "store_quality_audit")

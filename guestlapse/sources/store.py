@@ -14,6 +14,7 @@ only the partitions it touches and retention drops whole old partitions.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def _absent(error: AnalysisException, *conditions: str) -> bool:
     return error.getCondition() in conditions
 
 
+@dataclass(frozen=True)
+class CleanUp:
+    """Files and bytes that a clean-up removed, and the unused folders of other runs that it left alone."""
+
+    files: int
+    bytes: int
+    left: list[str]
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str, until: int | None = None):
         """The store at ``root``; with ``until``, as it stood after that version."""
@@ -43,6 +53,7 @@ class Store:
         # Each writer attempt stages into folders of its own: a restart never deletes
         # what a stopped attempt left, and only committed paths are ever read.
         self.attempt = uuid.uuid4().hex[:10]
+        self._made: set[str] = set()  # folders staged through this object
 
     def _log(self) -> DataFrame | None:
         try:
@@ -140,12 +151,14 @@ class Store:
     def stage(self, table: str, df: DataFrame, version: int) -> int:
         """Write one whole table of a pending version into this attempt's folder; return its rows."""
         path = self.staging_path(table, version)
+        self._made.add(path)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path).count()
 
     def stage_partitions(self, table: str, df: DataFrame, version: int, column: str) -> dict[str, int]:
         """Write the partitions present in ``df`` by ``column``; return 'column=value' -> rows."""
         path = self.staging_path(table, version)
+        self._made.add(path)
         # A partition's rows meet in a few tasks, so each writes few files instead of one per partition.
         spread = F.pmod(F.xxhash64(df.columns[0]), F.lit(FILES_PER_PARTITION))
         df.repartition(F.col(column), spread).write.mode("errorifexists").partitionBy(column).parquet(path)
@@ -202,6 +215,44 @@ class Store:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._snapshot = None
 
+    def states(self) -> list[int]:
+        """Committed versions, oldest first."""
+        log = self._log()
+        return [] if log is None else sorted(r.version for r in log.select("version").distinct().collect())
+
+    def clean_up(self, keep: int = 2) -> CleanUp:
+        """Remove the files that none of the latest ``keep`` states needs; call it between updates.
+
+        States before those can no longer be read.  Only folders staged through this object
+        are removed, those of its stopped attempts included.  Unused folders of other runs
+        may belong to a writer still at work: they are listed for the store's owner instead.
+        """
+        if keep < 1:
+            raise ValueError("a store keeps at least its current state")
+        needed = {path for v in self.states()[-keep:] for path in Store(self.spark, self.root, until=v).locations().values()}
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        system = hadoop(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files = size = 0
+        for folder in sorted(self._made - needed):
+            path = hadoop(folder)
+            # Partitions are replaced one by one, so part of a folder may still be in use.
+            used = {p[len(folder) + 1 :] for p in needed if p.startswith(f"{folder}/")}
+            unused = [path] if system.exists(path) else []
+            if used:
+                unused = [f.getPath() for f in system.listStatus(path) if f.isDirectory() and f.getPath().getName() not in used]
+            for gone in unused:
+                summary = system.getContentSummary(gone)
+                files, size = files + summary.getFileCount(), size + summary.getLength()
+                system.delete(gone, True)
+            if not used:
+                self._made.remove(folder)
+        left = []
+        for table in system.listStatus(hadoop(self.root)) if system.exists(hadoop(self.root)) else []:
+            if table.isDirectory() and table.getPath().getName() != "_log":
+                folders = [f"{self.root}/{table.getPath().getName()}/{f.getPath().getName()}" for f in system.listStatus(table.getPath())]
+                left += [f for f in folders if f not in self._made and not any(f"{p}/".startswith(f"{f}/") for p in needed)]
+        return CleanUp(files, size, sorted(left))
+
     def report(self, label: str) -> DataFrame:
         return self.applied(label).where(~F.col("table_name").contains("@")).select(
             "table_name", "deleted_rows", "added_rows", "remaining_rows"
