@@ -73,3 +73,12 @@ def test_vectors_of_each_length_link(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table, cosine=0.999).collect()}
     assert got == {i: (1, i // 2 * 2) for i in range(12)}
+
+
+def test_shared_openings_do_not_bring_texts_together(spark):
+    opening = " ".join(f"common{i}" for i in range(60))  # made-up boilerplate
+    texts = [(d, f"{opening} " + " ".join(f"own{d}x{i}" for i in range(160))) for d in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    prefixes = [set(r.prefix) for r in near_text._signed(docs, 5, 80).select("prefix").collect()]
+    assert all(len(p) > 40 for p in prefixes) and len(set.union(*prefixes)) == sum(map(len, prefixes))
+    assert all(r.component_id == r.doc_id for r in near_text.near_documents(docs).collect())
