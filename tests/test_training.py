@@ -167,3 +167,18 @@ def test_csv_roundtrip_keeps_text_nulls_and_doubles(spark):
     write_csv(df, path)  # writing again replaces, never appends
     back = sorted(read_csv(spark, path, schema).collect())
     assert back == sorted(df.collect())
+
+
+def test_sums_over_many_batches_match_numpy(spark):
+    draw = np.random.default_rng(3)
+    x, y, w = draw.normal(0, 30, (500, 4)), draw.integers(0, 2, 500), draw.uniform(0.5, 2, 500)
+    rows = spark.createDataFrame([(float(a), float(b), c.tolist()) for a, b, c in zip(y, w, x)], "label double, weight double, features array<double>")
+    beta = np.array([0.3, -2.0, 1.0, 0.5, 4.0])  # far from the optimum, where exp() of a plain sum overflows
+    full = np.column_stack([np.ones(500), x])
+    z = full @ beta
+    p = 1 / (1 + np.exp(-z))
+    packed = training.packed_rows(rows.repartition(7))
+    assert packed.count() <= 7
+    loss, gradient, hessian = training._newton_sums(packed, beta)
+    assert loss == pytest.approx(w @ (np.logaddexp(0, z) - y * z))
+    assert np.allclose(gradient, full.T @ (w * (p - y))) and np.allclose(hessian, (full * (w * p * (1 - p))[:, None]).T @ full)
