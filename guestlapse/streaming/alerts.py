@@ -18,7 +18,7 @@ from guestlapse.plans import features
 from guestlapse.session import run_dir
 from guestlapse.sources.tables import read_table
 from guestlapse.streaming.bookings import BookingState
-from guestlapse.streaming.staging import Arrivals, run_available
+from guestlapse.streaming.staging import Arrivals
 
 ALERT_SCHEMA = (
     "customer_id bigint, job_category string, alert string, clock date, last_booking_date date, "
@@ -75,7 +75,6 @@ class ChurnAlerts(BookingState):
 def stream_churn_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream_churn_alerts")
     arrivals = Arrivals(spark, tables_dir, "bookings", f"{folder}/source")
-    arrivals.release()
     state = ChurnAlerts(spark, f"{folder}/state", read_table(spark, tables_dir, "customers"))
-    run_available(state.run(arrivals.stream(), f"{folder}/checkpoint"))
+    arrivals.feed(lambda stream: state.run(stream, f"{folder}/checkpoint"))
     return state.store.read("alerts")

@@ -15,18 +15,21 @@ touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from guestlapse import config, schemas
-from guestlapse.operators.versions import current_customers, latest_per_key
+from guestlapse.operators.versions import current_customers
 from guestlapse.plans import features
 from guestlapse.session import run_dir
 from guestlapse.sources.store import Store
 from guestlapse.sources.tables import read_table
-from guestlapse.streaming.staging import Arrivals, run_available
+from guestlapse.streaming.staging import Arrivals
 
 COUNTS_SCHEMA = "week_start date, status string, bookings bigint"
+FILES_PER_BUCKET = 4
+REPLACED = -1  # in place of a bucket, for versions that a merge replaced
 
 
 def ingest(stream: DataFrame, sink: str, checkpoint: str):
@@ -96,18 +99,22 @@ class BookingState:
         spark = self.spark
         version = self.store.begin_update()
         where = self.store.locations()
-        incoming = latest_per_key(batch.select(*schemas.BOOKING_COLUMNS), ["booking_id"], [F.col("updated_at").desc()])
-        incoming = incoming.withColumn("_bucket", self._bucket())
+        incoming = batch.select(*schemas.BOOKING_COLUMNS)
         # At most one row per bucket.
-        touched = {r["_bucket"] for r in incoming.select("_bucket").distinct().collect()}
-        old = self._read_current(where, touched)
-        keys = incoming.select("booking_id")
-        before = old.join(keys, "booking_id", "left_semi")
-        merged = latest_per_key(old.unionByName(incoming.drop("_bucket")), ["booking_id"], [F.col("updated_at").desc()])
+        touched = {r["_bucket"] for r in incoming.select(self._bucket().alias("_bucket")).distinct().collect()}
+        both = self._read_current(where, touched).withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+        # One shuffle brings a booking's versions together and leaves few files per bucket.
+        places = {"_bucket": self._bucket(), "_spread": F.pmod(F.hash("booking_id"), F.lit(FILES_PER_BUCKET))}
+        both = both.withColumns(places).repartition(*places)
+        newest = Window.partitionBy(*places, "booking_id").orderBy(F.col("updated_at").desc(), "_new")
+        ranked = both.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1 or not _new")
+        merged = ranked.withColumn("_bucket", F.when(F.col("_rank") == 1, F.col("_bucket")).otherwise(REPLACED))
         path = self.store.staging_path("current", version)
-        merged.withColumn("_bucket", self._bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-        written = spark.read.schema(schemas.BOOKINGS).parquet(*[f"{path}/_bucket={b}" for b in sorted(touched)])
-        after = written.join(keys, "booking_id", "left_semi")
+        merged.drop("_spread", "_rank").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        written = spark.read.schema(T.StructType([*schemas.BOOKINGS.fields]).add("_new", T.BooleanType()).add("_bucket", T.IntegerType())).parquet(path)
+        before, after = written.where(F.col("_bucket") == REPLACED), written.where((F.col("_bucket") != REPLACED) & F.col("_new"))
+        untouched = self._read_current(where, set(range(self.buckets)) - touched)
+        current = written.where(F.col("_bucket") != REPLACED).select(*schemas.BOOKING_COLUMNS).unionByName(untouched)
 
         counts = self.store.read("status_counts") if self.store.has("status_counts") else spark.createDataFrame([], COUNTS_SCHEMA)
 
@@ -124,12 +131,12 @@ class BookingState:
             .where(F.col("bookings") > 0)
         )
         self.store.stage("status_counts", new_counts, version)
-        self.store.stage("customer_stats", self._updated_stats(where, before, after), version)
+        self.store.stage("customer_stats", self._updated_stats(current, before, after), version)
         buckets = {f"current_b{b:04d}": f"{path}/_bucket={b}" for b in touched}
         self.store.commit(version, label, [], {"status_counts", "customer_stats"}, paths=buckets)
 
-    def _updated_stats(self, where: dict[str, str], before: DataFrame, after: DataFrame) -> DataFrame:
-        """Customer aggregates after replacing the ``before`` versions of the touched bookings by ``after``."""
+    def _updated_stats(self, current: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Customer aggregates after the ``before`` versions of bookings gave way to ``after``, which led to ``current``."""
         spark = self.spark
         stats = self.store.read("customer_stats") if self.store.has("customer_stats") else None
         additive = ["booking_rows", "completed", "cancelled", "no_show", "spent_total", "spent_rows", "nights"]
@@ -142,35 +149,36 @@ class BookingState:
                 *[(F.coalesce(F.col(c), F.lit(0)) * sign).alias(c) for c in additive],
                 *[(F.col(c) if sign > 0 else F.lit(None).cast(agg.schema[c].dataType)).alias(c) for c in maxima],
                 *[(F.col(c) if sign < 0 else F.lit(None).cast(agg.schema[c].dataType)).alias(f"_old_{c}") for c in maxima],
+                *[(F.col(c) if sign > 0 else F.lit(None).cast(agg.schema[c].dataType)).alias(f"_added_{c}") for c in maxima],
             )
 
         removed, added = contrib(before, -1), contrib(after, 1)
         if stats is None:
-            base = spark.createDataFrame([], added.schema).drop(*[f"_old_{c}" for c in maxima])
+            base = spark.createDataFrame([], added.schema).drop(*[f"{kind}_{c}" for kind in ("_old", "_added") for c in maxima])
         else:
             base = stats
         base = base.select(
             "customer_id",
             *[F.col(c) for c in additive],
             *[F.col(c) for c in maxima],
-            *[F.lit(None).cast(base.schema[c].dataType).alias(f"_old_{c}") for c in maxima],
+            *[F.lit(None).cast(base.schema[c].dataType).alias(f"{kind}_{c}") for kind in ("_old", "_added") for c in maxima],
         )
         combined = base.unionByName(removed).unionByName(added).groupBy("customer_id").agg(
             *[F.sum(c).alias(c) for c in additive],
             *[F.max(c).alias(c) for c in maxima],
-            *[F.max(f"_old_{c}").alias(f"_old_{c}") for c in maxima],
+            *[F.max(f"{kind}_{c}").alias(f"{kind}_{c}") for kind in ("_old", "_added") for c in maxima],
         )
-        # A replaced version that held a maximum may lower it: recompute those customers exactly.
+        # A replaced version that held a maximum may lower it, unless a new one reaches it: recompute those customers exactly.
         dirty_cond = None
         for c in maxima:
-            cond = F.col(f"_old_{c}").isNotNull() & (F.col(f"_old_{c}") >= F.col(c))
+            reached = F.coalesce(F.col(f"_added_{c}") >= F.col(f"_old_{c}"), F.lit(False))
+            cond = F.col(f"_old_{c}").isNotNull() & (F.col(f"_old_{c}") >= F.col(c)) & ~reached
             dirty_cond = cond if dirty_cond is None else dirty_cond | cond
         combined = combined.withColumn("_dirty", F.coalesce(dirty_cond, F.lit(False)))
         clean = combined.where(~F.col("_dirty")).select("customer_id", *additive, *maxima)
         dirty = combined.where(F.col("_dirty")).select("customer_id")
-        fresh_current = self._read_current(where).join(before.select("booking_id"), "booking_id", "left_anti").unionByName(after)
         exact = features.customer_booking_stats(
-            fresh_current.join(dirty, "customer_id", "left_semi").select(*features.STAT_BOOKING_COLUMNS)
+            current.join(dirty, "customer_id", "left_semi").select(*features.STAT_BOOKING_COLUMNS)
         )
         out = clean.unionByName(exact.select("customer_id", *additive, *maxima))
         # Customers left without any current booking have no row.
@@ -200,17 +208,15 @@ class BookingState:
 def _booking_state(spark: SparkSession, tables_dir: str, job: str) -> BookingState:
     folder = run_dir(spark, job)
     arrivals = Arrivals(spark, tables_dir, "bookings", f"{folder}/source")
-    arrivals.release()
     state = BookingState(spark, f"{folder}/state", read_table(spark, tables_dir, "customers"))
-    run_available(state.run(arrivals.stream(), f"{folder}/checkpoint"))
+    arrivals.feed(lambda stream: state.run(stream, f"{folder}/checkpoint"))
     return state
 
 
 def stream_booking_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream_booking_ingest")
     arrivals = Arrivals(spark, tables_dir, "bookings", f"{folder}/source")
-    arrivals.release()
-    run_available(ingest(arrivals.stream(), f"{folder}/sink", f"{folder}/checkpoint"))
+    arrivals.feed(lambda stream: ingest(stream, f"{folder}/sink", f"{folder}/checkpoint"))
     return spark.read.schema(schemas.BOOKINGS).parquet(f"{folder}/sink")
 
 

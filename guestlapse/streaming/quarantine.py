@@ -16,7 +16,7 @@ from guestlapse.operators.ranking import checkpoint
 from guestlapse.plans.quality import batch_booking_checks
 from guestlapse.session import run_dir
 from guestlapse.sources.tables import read_table
-from guestlapse.streaming.staging import Arrivals, run_available
+from guestlapse.streaming.staging import Arrivals
 
 KEY_COLUMNS = ["booking_id", "customer_id", "signup_ref", "received_at"]
 
@@ -47,15 +47,14 @@ def route(out_dir: str):
 def stream_quarantine_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream_quarantine_bookings")
     arrivals = Arrivals(spark, tables_dir, "booking_batch", f"{folder}/source")
-    arrivals.release()
-    checked = validate(arrivals.stream(), read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_batch"))
-    query = (
-        checked.writeStream.foreachBatch(route(f"{folder}/out"))
+    customers, sign_ups = read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_batch")
+    arrivals.feed(
+        lambda stream: validate(stream, customers, sign_ups)
+        .writeStream.foreachBatch(route(f"{folder}/out"))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    run_available(query)
     valid = spark.read.parquet(f"{folder}/out/store").select(*KEY_COLUMNS, F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons"))
     failed = spark.read.parquet(f"{folder}/out/quarantine").select(*KEY_COLUMNS, F.lit(False).alias("is_valid"), "reasons")
     return valid.unionByName(failed)

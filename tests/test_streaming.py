@@ -56,3 +56,21 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     assert sorted(state.current().collect()) == once
     counts = {(r.week_start, r.status): r.bookings for r in state.store.read("status_counts").collect()}
     assert sum(counts.values()) == len(once)
+
+
+def test_each_part_is_one_batch_whatever_its_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from guestlapse import schemas
+    from guestlapse.streaming.staging import Arrivals
+
+    columns = [F.col("id").cast("string") if f.name == "booking_id" else F.lit(None).cast(f.dataType) for f in schemas.BOOKINGS.fields]
+    rows = spark.range(0, 103, 1, 7).select(*[c.alias(f.name) for c, f in zip(columns, schemas.BOOKINGS.fields)])
+    rows.write.parquet(f"{tmp_path}/bookings.parquet")
+    seen = {}
+    start = lambda stream: (
+        stream.writeStream.foreachBatch(lambda batch, i: seen.update({i: [int(r.booking_id) for r in batch.select("booking_id").collect()]}))
+        .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    )
+    Arrivals(spark, str(tmp_path), "bookings", f"{tmp_path}/source").feed(start)
+    assert [sorted(seen[i]) for i in sorted(seen)] == [list(range(0, 26)), list(range(26, 52)), list(range(52, 78)), list(range(78, 103))]
