@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from guestlapse.llm import index_dedup, repeats, suffix_dedup
+from guestlapse.llm import index_dedup, repeats, staging, suffix_dedup
 
 
 def corpus():
@@ -106,3 +108,12 @@ def test_suffix_array_sorts_all_suffixes(text):
 def test_leftmost_minima():
     values = np.random.default_rng(1).integers(0, 9, 200).astype(np.uint64) << np.uint64(20)
     assert repeats.leftmost_minima(values, 7).tolist() == [i + int(np.argmin(values[i : i + 7])) for i in range(194)]
+
+
+def test_workers_get_few_megabytes_at_once(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"]) for batch in batches)
+    texts = spark.range(0, 600, 1, 1).select(F.repeat(F.lit("0123456789"), 4000).alias("text"))
+    before = spark.conf.get(staging.BATCH_SETTING)
+    got = staging.staged(texts.mapInArrow(sizes, "size long"), "batch-sizes").agg(F.max("size"), F.sum("size")).first()
+    assert got[0] < 2 * staging.BATCH_BYTES < 600 * 40000 <= got[1]
+    assert spark.conf.get(staging.BATCH_SETTING) == before
