@@ -171,6 +171,19 @@ def _guest_resolution(customers_after: DataFrame, new_keys: DataFrame, booking_b
     return resolved.join(known, "_guest", "left")
 
 
+def _replaced_bookings(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """booking_id and check_in_date of the stored rows that a week's bookings replace.
+
+    They are few, and written down Spark knows it: taking them out of the stored
+    rows then needs no shuffle of the whole table.
+    """
+    spark = stored.sparkSession
+    found = stored.select("booking_id", "check_in_date").join(accepted.select("booking_id"), "booking_id", "left_semi")
+    path = run_dir(spark, "replaced_bookings")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def weekly_refresh(
     spark: SparkSession,
     store: Store,
@@ -215,7 +228,7 @@ def weekly_refresh(
     accepted = checkpoint(latest_per_key(batch.batch_as_versions(accepted_rows), ["booking_id"], batch.newest_first()))
 
     # Booking months to rewrite: the cutoff month, the months of the week's bookings and of the versions they replace.
-    replaced = kept_b.join(accepted.select("booking_id"), "booking_id", "left_semi")
+    replaced = _replaced_bookings(kept_b, accepted)
     touched = {
         f"{MONTH}={r[MONTH]}"
         for r in with_month("bookings", replaced.select("check_in_date")).unionByName(with_month("bookings", accepted.select("check_in_date")))
@@ -231,7 +244,7 @@ def weekly_refresh(
         else spark.createDataFrame([], schemas.BOOKINGS)
     )
     # The week's bookings are merged after retention, so they stay whatever their check-in month.
-    rebuilt = old_rows.join(accepted.select("booking_id"), "booking_id", "left_anti").unionByName(accepted)
+    rebuilt = old_rows.join(replaced.select("booking_id").distinct(), "booking_id", "left_anti").unionByName(accepted)
     rebuilt = with_month("bookings", rebuilt).where(F.concat(F.lit(f"{MONTH}="), F.col(MONTH)).isin(*redo_b))
     if refused:
         rejected = rejected.unionByName(refused[1])

@@ -97,3 +97,12 @@ def test_week_applies_again_after_a_reload(spark, sf001):
         maintenance.weekly_refresh(spark, store, *maintenance._batches(spark, sf001), "2024-12-30")
         seen.append(contents(store))
     assert seen[0] == seen[1]
+
+
+def test_replaced_bookings_are_taken_out_without_a_shuffle(spark):
+    stored = spark.range(1000).selectExpr("cast(id as string) as booking_id", "date'2024-12-30' as check_in_date")
+    replaced = maintenance._replaced_bookings(stored, stored.where("booking_id in ('7', '8')").union(stored.limit(0)))
+    assert sorted(r.booking_id for r in replaced.collect()) == ["7", "8"]
+    left = stored.join(replaced.select("booking_id"), "booking_id", "left_anti")
+    assert left.count() == 998
+    assert "BroadcastHashJoin" in left._jdf.queryExecution().sparkPlan().toString()
