@@ -104,19 +104,20 @@ def build_features(store: Store, as_of: dt.date) -> DataFrame:
 
 
 def changed_bookings(before: Store, after: Store) -> DataFrame:
-    """customer_id and booking_id of the rows that one state of the store has and the other lacks.
+    """customer_id and ``booking`` of the rows that one state of the store has and the other lacks.
 
-    Only months whose files differ are read.
+    Only months whose files differ are read.  ``booking`` is a hash of the booking_id, a
+    fraction of its size.
     """
     old, new = before.partitions("bookings"), after.partitions("bookings")
     months = {m for m in old.keys() | new.keys() if old.get(m) != new.get(m)}
 
     def counted(store: Store, sign: int) -> DataFrame:
         rows = stored_table(store, "bookings", months)
-        return rows.select("customer_id", "booking_id", F.xxhash64(*schemas.BOOKING_COLUMNS).alias("row"), F.lit(sign).alias("n"))
+        return rows.select("customer_id", F.xxhash64("booking_id").alias("booking"), F.xxhash64(*schemas.BOOKING_COLUMNS).alias("row"), F.lit(sign).alias("n"))
 
     both = counted(before, -1).unionByName(counted(after, 1))
-    return both.groupBy("customer_id", "booking_id", "row").agg(F.sum("n").alias("n")).where("n <> 0").select("customer_id", "booking_id").distinct()
+    return both.groupBy("customer_id", "booking", "row").agg(F.sum("n").alias("n")).where("n <> 0").select("customer_id", "booking").distinct()
 
 
 def upkeep_features(store: Store, since: dt.date, as_of: dt.date) -> DataFrame:
@@ -130,16 +131,17 @@ def upkeep_features(store: Store, since: dt.date, as_of: dt.date) -> DataFrame:
     if store.applied(label) is not None:
         return store.read(FEATURES)
     before = Store(store.spark, store.root, until=store.version(f"{FEATURES}:{since}"))
-    customers, bookings = store.read("customers"), stored_table(store, "bookings")
+    customers, bookings = store.read("customers"), stored_table(store, "bookings").withColumn("booking", F.xxhash64("booking_id"))
     changes = checkpoint(changed_bookings(before, store))
     joined = customers.select("customer_id").distinct().join(before.read("customers"), "customer_id", "left_anti")
     changed = checkpoint(changes.select("customer_id").union(joined).distinct())
-    affected = bookings.join(changes.select("booking_id").distinct(), "booking_id", "left_semi").select("customer_id")
+    affected = bookings.join(changes.select("booking").distinct(), "booking", "left_semi").select("customer_id")
     redo = checkpoint(changed.union(affected).distinct())
 
-    # All versions of these customers' bookings count, whoever has them.
-    theirs = bookings.join(redo, "customer_id", "left_semi").select("booking_id").distinct()
-    versions = bookings.join(theirs, "booking_id", "left_semi")
+    # All versions of these customers' bookings count, whoever has them.  Bookings with the
+    # hash of another one come along too and change nothing.
+    theirs = bookings.join(redo, "customer_id", "left_semi").select("booking").distinct()
+    versions = bookings.join(theirs, "booking", "left_semi").drop("booking")
     fresh = features.rfm_features(customers.join(redo, "customer_id", "left_semi"), versions, as_of)
     moved = F.when(F.col("recency_days") == config.NO_BOOKING_RECENCY, F.col("recency_days")).otherwise(F.col("recency_days") + (as_of - since).days)
     same = before.read(FEATURES).drop("has_changes").join(redo, "customer_id", "left_anti").join(customers, "customer_id", "left_semi")

@@ -100,3 +100,13 @@ def test_target_list(spark, sf001, tmp_path):
     maintenance.weekly_refresh(spark, store, *batches, maintenance.WEEK)
     again = weekly.weekly_target_list(store, str(tmp_path / "second")).orderBy("risk_rank").collect()
     assert again == rows
+
+
+def test_changes_are_compared_without_booking_ids(spark, sf001):
+    store, batches = loaded(spark, sf001)
+    before = Store(spark, store.root, until=store.version())
+    maintenance.weekly_refresh(spark, store, *batches, maintenance.WEEK)
+    changes = weekly.changed_bookings(before, store)
+    assert dict(changes.dtypes) == {"customer_id": "bigint", "booking": "bigint"}
+    old, new = ({tuple(r) for r in maintenance.stored_table(s, "bookings").collect()} for s in (before, store))
+    assert {r.customer_id for r in changes.collect()} >= {r[1] for r in old ^ new}
