@@ -74,3 +74,5 @@ def test_each_part_is_one_batch_whatever_its_files(spark, tmp_path):
     )
     Arrivals(spark, str(tmp_path), "bookings", f"{tmp_path}/source").feed(start)
     assert [sorted(seen[i]) for i in sorted(seen)] == [list(range(0, 26)), list(range(26, 52)), list(range(52, 78)), list(range(78, 103))]
+    # The parts moved to where the stream reads them; none was written a second time.
+    assert not list((tmp_path / "source" / "staged").rglob("*.parquet"))
