@@ -38,7 +38,8 @@ class WordTokens:
     boundary between an ASCII letter and a full stop or comma.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 400_000
+    AT_ONCE = 4096  # words given to the tokenizer, whose results are far larger than the ids
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -48,7 +49,7 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.starts = array("I"), array("q", [0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,18 +59,20 @@ class WordTokens:
         spaced = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"([A-Za-z])([.,])", r"\1 \2")
         split = pc.ascii_split_whitespace(spaced)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        fresh = [w for w in distinct if w not in self.known]
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = len(self.starts) - 1
-            self.ids.extend(found.ids)
-            self.starts.append(len(self.ids))
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        starts = np.array(self.starts, np.int64)
-        of_word = place[words.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
-        lengths = np.diff(starts)[of_word]
+        place = np.array(pc.index_in(words.dictionary, value_set=self.known).fill_null(-1), np.int64)
+        unknown = place < 0
+        fresh = words.dictionary.filter(pa.array(unknown))
+        for first in range(0, len(fresh), self.AT_ONCE):
+            some = fresh.slice(first, self.AT_ONCE).to_pylist()
+            for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                self.ids.extend(found.ids)
+                self.starts.append(len(self.ids))
+        place[unknown] = np.arange(len(self.known), len(self.known) + len(fresh))
+        self.known = pa.concat_arrays([self.known, fresh])
+        of_word, starts = place[words.indices.to_numpy()], np.asarray(self.starts)
+        lengths = starts[of_word + 1] - starts[of_word]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.array(self.ids, np.uint32)[ranges(starts[of_word], lengths)]
+        ids = np.asarray(self.ids)[ranges(starts[of_word], lengths)]
         return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
@@ -83,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = None
-        for batch in chunks(batches, most=4 << 20):
+        for batch in chunks(batches, most=2 << 20):
             words = words or WordTokens(tokenizer)
             ids, offsets = words.encode(batch.column("text"))
             rows: list[tuple] = []

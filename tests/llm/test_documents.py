@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -76,6 +78,28 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
+def test_many_different_words_take_little_memory():
+    # Half a million made-up words, measured in a process of their own, whose peak is not that of other tests.
+    code = """
+import resource
+import pyarrow as pa
+from guestlapse.llm import packing
+peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10
+words = packing.WordTokens(packing.tokenizer_path())
+words.encode(pa.array(["one two"]))
+before = peak()
+for turn in range(5):
+    texts = [" ".join(f"w{turn}x{i:x}" for i in range(start, start + 1000)) for start in range(0, 100_000, 1000)]
+    ids, offsets = words.encode(pa.array(texts))
+    for text, a, b in list(zip(texts, offsets, offsets[1:]))[::50]:
+        assert ids[a:b].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+print(peak() - before)
+"""
+    root = os.path.dirname(os.path.dirname(packing.__file__))
+    run = subprocess.run([sys.executable, "-c", code], cwd=os.path.dirname(root), capture_output=True, text=True, check=True)
+    assert int(run.stdout) < 120
+
+
 def test_best_fit_runs_fill_gaps():
     lengths = Counter(np.random.default_rng(4).integers(1, 101, 5000).tolist())
     used = {}
